@@ -1,19 +1,40 @@
-"""Landed tables: read, register, provision, append and rewrite.
+"""Landed tables: read, provision, append, replay-safe batch writes and rewrites.
 
 The three tables ``mempool_price``, ``mempool_blocktip`` and ``mempool_fee`` are
-append-only, keyless time series stored as Parquet.  Readers always pass the
+append-only, keyless, unpartitioned Parquet tables.  Readers always pass the
 declared schema, so files are never inferred.
+
+Replay safety without a bookkeeping column: every write lands in its own
+sub-folder of the table location, named after the writer's identity and batch
+(``commit-<stream>-<batch>``).  Tables are read with ``recursiveFileLookup``, so
+the sub-folders are simply groups of files.  Writing a batch *overwrites its own
+sub-folder*, so a retried micro-batch replaces exactly its earlier output and
+never touches other batches or other streams; plain appends use a fresh
+sub-folder per run.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedweave.feeds import FEEDS, FeedSpec, table_schema
+from feedweave.feeds import FEED_BY_TABLE, FEEDS, FeedSpec, table_schema
 
 TABLE_NAMES = tuple(f.table for f in FEEDS)
+QUARANTINE_TABLE = "mempool_quarantine"
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("msg_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("msg_key", T.StringType()),
+        T.StructField("msg_value", T.StringType()),
+        T.StructField("broker_time", T.TimestampNTZType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -30,10 +51,116 @@ def read_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def register_tables(spark: SparkSession, folder: str) -> None:
-    """Register the three landed tables as temporary views for SQL."""
+    """Register the three landed tables of ``folder`` as temporary views for SQL."""
     for name, df in read_tables(spark, folder).items():
         df.createOrReplaceTempView(name)
 
 
-def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def _ddl_columns(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
+
+
+class TableStore:
+    """The landed tables of one namespace, stored under ``root``.
+
+    ``namespace=None`` keeps the store path-only (nothing is registered in the
+    catalog); otherwise each table is a catalog table ``<namespace>.<table>`` at
+    ``<root>/<table>``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = "mempool"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.namespace = namespace
+        self._moved: dict[str, str] = {}
+
+    # -- layout ------------------------------------------------------------------------
+
+    def location(self, table: str) -> str:
+        return self._moved.get(table, f"{self.root}/{table}")
+
+    def schema(self, table: str) -> T.StructType:
+        if table == QUARANTINE_TABLE:
+            return QUARANTINE_SCHEMA
+        return table_schema(FEED_BY_TABLE[table])
+
+    def qualified(self, table: str) -> str:
+        return f"`{self.namespace}`.`{table}`"
+
+    # -- provisioning --------------------------------------------------------------------
+
+    def exists(self, table: str) -> bool:
+        return self.namespace is not None and self.spark.catalog.tableExists(table, self.namespace)
+
+    def provision(self, tables: tuple[str, ...] = TABLE_NAMES + (QUARANTINE_TABLE,)) -> list[str]:
+        """Create the namespace and every absent table; existing tables are left exactly as they are.
+
+        Returns the tables that were created.  Required columns are enforced when rows
+        are written (Parquet tables do not enforce NOT NULL themselves).
+        """
+        created = []
+        if self.namespace is None:
+            return created
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}`")
+        for t in tables:
+            if self.exists(t):
+                continue
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.qualified(t)} ({_ddl_columns(self.schema(t))}) USING parquet "
+                f"OPTIONS (recursiveFileLookup 'true') LOCATION '{self.location(t)}'"
+            )
+            created.append(t)
+        return created
+
+    # -- reads ---------------------------------------------------------------------------
+
+    def read(self, table: str) -> DataFrame:
+        """All rows of ``table`` in its declared columns."""
+        if self.exists(table):
+            self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+            return self.spark.table(f"{self.namespace}.{table}")
+        path = self.location(table)
+        try:
+            return self.spark.read.schema(_nullable(self.schema(table))).option("recursiveFileLookup", "true").parquet(path)
+        except Exception as e:  # a table nobody has written yet
+            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+                return self.spark.createDataFrame([], _nullable(self.schema(table)))
+            raise
+
+    # -- writes --------------------------------------------------------------------------
+
+    def write_commit(self, table: str, rows: DataFrame, commit_id: str) -> None:
+        """Write ``rows`` as commit ``commit_id`` of ``table``, replacing an earlier write of the same commit."""
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table).fields]
+        rows.select(*cols).write.mode("overwrite").parquet(f"{self.location(table)}/commit-{commit_id}")
+
+    def append(self, table: str, rows: DataFrame) -> str:
+        """Append ``rows`` as a new commit; appending the same rows twice doubles them."""
+        commit_id = f"append-{uuid.uuid4().hex}"
+        self.write_commit(table, rows, commit_id)
+        return commit_id
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace the contents of a catalog table in one metadata step.
+
+        The new rows go to a fresh location; the table is then pointed there with
+        ``ALTER TABLE ... SET LOCATION``, so readers see either the old or the new
+        contents, never a mix.  The old files are left in place.
+        """
+        new_location = f"{self.root}/{table}-v{uuid.uuid4().hex[:12]}"
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table).fields]
+        rows.select(*cols).write.parquet(f"{new_location}/commit-rewrite")
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{new_location}'")
+            self.spark.catalog.refreshTable(f"{self.namespace}.{table}")
+        self._moved[table] = new_location
+
+    def write_partitioned_by_day(self, table: str, rows: DataFrame, location: str) -> DataFrame:
+        """Write ``rows`` under ``location`` partitioned by ``event_day`` (UTC date of event_time)."""
+        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema(table).fields]
+        out = rows.select(*cols).withColumn("event_day", F.to_date("event_time"))
+        # Range partitioning on (day, time) splits a busy day over several tasks while
+        # keeping each task's files within few day folders.
+        out.repartitionByRange("event_day", "event_time").write.partitionBy("event_day").parquet(location)
+        schema = _nullable(self.schema(table)).add("event_day", T.DateType())
+        return self.spark.read.schema(schema).parquet(location)
