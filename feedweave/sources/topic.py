@@ -23,12 +23,27 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).parquet(path)
 
 
+def stream_location(path: str) -> tuple[str, str | None]:
+    """A file stream reads folders: a single Parquet file becomes (its folder, its name as a filter)."""
+    if path.rstrip("/").endswith(".parquet"):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return folder, name
+    return path, None
+
+
 def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a topic folder (or file pattern) of Parquet files as a stream, schema given, never inferred."""
+    """Read a topic folder of Parquet files (or one ``.parquet`` file) as a stream.
+
+    The schema is given, never inferred; ``max_files_per_trigger`` bounds the size of
+    each micro-batch.
+    """
+    folder, name = stream_location(path)
     reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if name:
+        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
