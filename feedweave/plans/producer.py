@@ -111,3 +111,16 @@ def poll_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     publish_polls(spark, folder, topic)
     published = spark.read.parquet(topic)
     return published.select("poll_id", "source", "timestamp_ms", "payload", "msg_key", "msg_value")
+
+
+def poll_to_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """End to end: poll and publish to a topic folder, then stream-ingest that folder into the tables."""
+    from feedweave.sources.tables import TableStore
+    from feedweave.streaming.ingest import read_union, run_ingest_to_end
+
+    work = new_work_dir(spark, "poll-to-tables")
+    topic = f"{work}/topic"
+    publish_polls(spark, folder, topic)
+    store = TableStore(spark, f"{work}/tables", None)
+    run_ingest_to_end(spark, topic, store, f"{work}/checkpoint", quarantine=True)
+    return read_union(store)

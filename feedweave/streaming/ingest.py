@@ -63,7 +63,13 @@ def write_ingest_batch(
     classified = D.classify(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not quarantine:
-            first_bad = classified.where(F.col("outcome") == D.BAD).select("msg_partition", "msg_offset", "reason").limit(1).collect()
+            first_bad = (
+                classified.where(F.col("outcome") == D.BAD)
+                .select("msg_partition", "msg_offset", "reason")
+                .orderBy("msg_partition", "msg_offset")
+                .limit(1)
+                .collect()
+            )
             if first_bad:
                 r = first_bad[0]
                 raise UndecodableRecord(
