@@ -49,27 +49,41 @@ def classify(records: DataFrame) -> DataFrame:
     NULL), ``envelope_source`` (the source when it is a JSON string) and
     ``payload_json`` (the parsed payload, a ``VARIANT``; NULL when empty or not JSON).
     """
+    # Each stage computes its values once; later stages refer to them by column, so
+    # no parse or path lookup is repeated per reference.
     env = records.withColumn("_env", F.try_parse_json("msg_value"))
-
-    src = F.variant_get("_env", "$.source", "variant")
-    data = F.variant_get("_env", "$.data", "variant")
     step = env.select(
         "*",
         (F.col("_env").isNotNull() & F.col("msg_value").rlike(r"^[ \t\r\n]*\{")).alias("_is_object"),
-        src.isNotNull().alias("_has_source"),
-        F.when(_kind(src) == "STRING", F.try_variant_get(src, "$", "string")).alias("envelope_source"),
-        F.when(F.is_variant_null(src), F.lit(None).cast("string"))
-        .when(_kind(src) == "STRING", F.try_variant_get(src, "$", "string"))
-        .otherwise(F.to_json(src))
+        F.variant_get("_env", "$.source", "variant").alias("_src"),
+        F.variant_get("_env", "$.data", "variant").alias("_data"),
+        F.variant_get("_env", "$.timestamp", "variant").alias("_ts_v"),
+    )
+    step = step.select(
+        "*",
+        F.col("_src").isNotNull().alias("_has_source"),
+        _kind(F.col("_src")).alias("_src_kind"),
+        F.col("_ts_v").isNotNull().alias("_has_ts"),
+        F.col("_data").isNotNull().alias("_has_data"),
+        _kind(F.col("_data")).alias("_data_kind"),
+    )
+    step = step.select(
+        "*",
+        F.when(F.col("_src_kind") == "STRING", F.try_variant_get("_src", "$", "string")).alias("envelope_source"),
+        F.when(F.col("_data_kind") == "STRING", F.try_variant_get("_data", "$", "string")).alias("_data_str"),
+    )
+    step = step.select(
+        "*",
+        F.when(F.is_variant_null("_src"), F.lit(None).cast("string"))
+        .when(F.col("_src_kind") == "STRING", F.col("envelope_source"))
+        .otherwise(F.to_json("_src"))
         .alias("source_tag"),
-        F.variant_get("_env", "$.timestamp", "variant").isNotNull().alias("_has_ts"),
-        data.isNotNull().alias("_has_data"),
-        F.when(_kind(data) == "STRING", F.try_variant_get(data, "$", "string")).alias("_data_str"),
-        json_long(F.col("_env"), "timestamp").alias("_ts"),
+        F.coalesce(F.col("envelope_source").isin(*KNOWN_TAGS) & F.col("_is_object"), F.lit(False)).alias("_known"),
     )
-    known = F.col("envelope_source").isin(*KNOWN_TAGS) & F.col("_is_object")
-    step = step.withColumn("_known", F.coalesce(known, F.lit(False))).withColumn(
-        "payload_json", F.try_parse_json(F.when(F.col("_known"), F.col("_data_str")))
+    step = step.select(
+        "*",
+        F.try_parse_json(F.when(F.col("_known"), F.col("_data_str"))).alias("payload_json"),
+        F.when(F.col("_known"), json_long(F.col("_ts_v"), "$")).alias("_ts"),
     )
     bad_payload = (
         F.col("_data_str").isNotNull() & (F.col("_data_str") != "") & F.col("payload_json").isNull()
