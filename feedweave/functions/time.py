@@ -22,9 +22,26 @@ def epoch_ms_to_timestamp(ms: Column | str) -> Column:
     return F.timestamp_add("MILLISECOND", _col(ms), F.expr(_EPOCH_NTZ))
 
 
+def epoch_micros_of(ts: Column | str) -> Column:
+    """``TIMESTAMP_NTZ`` (UTC wall clock) to epoch microseconds.
+
+    The wall-clock fields are read back as a UTC instant; differences of NTZ values
+    taken directly can shift by an hour around daylight-saving changes of the
+    session time zone, this cannot.
+    """
+    t = _col(ts)
+    instant = F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.date_part(F.lit("SECOND"), t), F.lit("UTC"))
+    return F.unix_micros(instant)
+
+
 def epoch_ms_of(ts: Column | str) -> Column:
-    """``TIMESTAMP_NTZ`` (UTC wall clock) to epoch milliseconds, truncating microseconds."""
-    return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH_NTZ), _col(ts))
+    """``TIMESTAMP_NTZ`` (UTC wall clock) to epoch milliseconds, rounding down."""
+    return F.floor(epoch_micros_of(ts) / 1000).cast("bigint")
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` (both UTC wall-clock ``TIMESTAMP_NTZ``)."""
+    return epoch_micros_of(end) - epoch_micros_of(start)
 
 
 def hour_key(ts: Column | str) -> Column:

@@ -31,6 +31,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweave.functions.envelope import json_object
+
 MAX_ATTEMPTS = 6  # one request plus at most five retries
 BACKOFF_SECONDS = (1, 2, 4, 8, 16)  # waits before retries 1 to 5
 CONNECT_TIMEOUT_SECONDS = 5
@@ -209,7 +211,7 @@ def assemble_blocktips(gated: DataFrame) -> DataFrame:
     hashes = gated.where(F.col("step") == STEP_HASH).select("poll_id", F.col("body").alias("hash"), "fetched_time")
     pairs = heights.join(hashes, "poll_id", "inner")
     return pairs.select(
-        "poll_id", "height", "hash", F.to_json(F.struct("height", "hash")).alias("payload"), "fetched_time"
+        "poll_id", "height", "hash", json_object(("height", F.col("height")), ("hash", F.col("hash"))).alias("payload"), "fetched_time"
     )
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweave.functions.time import hour_key, utc_day
+from feedweave.functions.time import hour_key, micros_between, utc_day
 from feedweave.operators import sequence as S
 
 GAP_SECONDS = 900  # a table is silent when two observations are more than 15 minutes apart
@@ -257,7 +257,7 @@ def feed_gap_report(tables: dict[str, DataFrame]) -> DataFrame:
     for name, df in tables.items():
         times = df.select("event_time").where(F.col("event_time").isNotNull()).distinct()
         prev = S.with_previous(times, ["event_time"], [])
-        gap_us = F.timestamp_diff("MICROSECOND", F.col("prev_event_time"), F.col("event_time"))
+        gap_us = micros_between("prev_event_time", "event_time")
         parts.append(
             prev.where(gap_us > GAP_SECONDS * 1_000_000).select(
                 F.lit(name).alias("table_name"),
@@ -369,7 +369,7 @@ def fee_trend_fit(fee: DataFrame) -> DataFrame:
     rows = fee.where(
         (F.greatest(*[F.col(t).isNull() for t in TIERS]) == F.lit(False)) & (F.col("fastest_fee") > 0)
     ).withColumn(
-        "x", F.timestamp_diff("MICROSECOND", F.lit(TREND_ORIGIN).cast("timestamp_ntz"), F.col("event_time")) / 86_400_000_000.0
+        "x", micros_between(F.lit(TREND_ORIGIN).cast("timestamp_ntz"), F.col("event_time")) / 86_400_000_000.0
     )
     aggs = [F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("vx")]
     for t in TIERS:

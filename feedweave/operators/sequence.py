@@ -23,14 +23,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedweave.functions.time import epoch_micros_of
+
 _BUCKET = "_seq_bucket"
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _numeric_key(df: DataFrame, col: str) -> Column:
     dt = df.schema[col].dataType
     if isinstance(dt, (T.TimestampNTZType, T.TimestampType)):
-        return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col(col)).cast("double")
+        return epoch_micros_of(F.col(col)).cast("double")
     if isinstance(dt, T.DateType):
         return F.datediff(F.col(col), F.lit("1970-01-01").cast("date")).cast("double")
     return F.col(col).cast("double")
