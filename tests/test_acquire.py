@@ -125,7 +125,8 @@ def test_published_messages_decode_back(spark, case):
     rows = cls.collect()
     assert rows
     for r in rows:
-        assert r["source"] == r["sent_source"] and r["timestamp_ms"] == r["sent_ts"] and r["payload"] == r["sent_payload"]
+        # a NULL body (seen only in the odd tables) travels as JSON null and decodes as the empty payload
+        assert r["source"] == r["sent_source"] and r["timestamp_ms"] == r["sent_ts"] and r["payload"] == (r["sent_payload"] or "")
 
 
 def test_live_fetch_with_injected_transport(spark):
