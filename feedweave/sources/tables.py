@@ -90,7 +90,7 @@ class TableStore:
     # -- provisioning --------------------------------------------------------------------
 
     def exists(self, table: str) -> bool:
-        return self.namespace is not None and self.spark.catalog.tableExists(table, self.namespace)
+        return self.namespace is not None and self.spark.catalog.tableExists(f"{self.namespace}.{table}")
 
     def provision(self, tables: tuple[str, ...] = TABLE_NAMES + (QUARANTINE_TABLE,)) -> list[str]:
         """Create the namespace and every absent table; existing tables are left exactly as they are.
