@@ -53,3 +53,13 @@ def hour_key(ts: Column | str) -> Column:
 def utc_day(ts: Column | str) -> Column:
     """The calendar date of a ``TIMESTAMP_NTZ`` UTC wall-clock value."""
     return F.to_date(_col(ts))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The ``TIMESTAMP_NTZ`` at the start of the UTC hour of ``ts``.
+
+    Built from the wall-clock fields, so it does not move inside a daylight-saving
+    gap of the session time zone the way ``date_trunc`` does.
+    """
+    t = _col(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))

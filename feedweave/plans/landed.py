@@ -146,3 +146,14 @@ def validate_landed_tables(spark: SparkSession, folder: str) -> DataFrame:
     common = {n for n, _ in COMMON_COLUMNS}
     payload = {t: [c for c in tables[t].columns if c not in common] for t in tables}
     return L.validate_landed_tables(tables, tags, required, payload)
+
+
+def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of the three landed tables in one layout, tagged with their table name."""
+    from feedweave.operators.flatten import to_union_layout
+
+    parts = [to_union_layout(df, name) for name, df in read_tables(spark, folder).items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

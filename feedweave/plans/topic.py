@@ -111,3 +111,38 @@ def heavy_producers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Pollers publishing at least one percent of all records, with approximate counts."""
     return R.heavy_producers(records(spark, folder))
 
+
+
+def event_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ok record: envelope epoch milliseconds, the UTC wall-clock event_time and its hour key."""
+    from pyspark.sql import functions as F
+
+    from feedweave.functions.time import epoch_ms_to_timestamp, hour_key
+
+    ok = classified(spark, folder).where(F.col("outcome") == D.OK)
+    t = epoch_ms_to_timestamp(F.col("timestamp_ms"))
+    return ok.select("msg_partition", "msg_offset", "source", "timestamp_ms", t.alias("event_time")).withColumn(
+        "event_hour", hour_key(F.col("event_time"))
+    )
+
+
+def payload_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared INT/BIGINT payload value of every ok record, coerced (never NULL)."""
+    return flatten_by_declared_columns(spark, folder).where("int_value IS NOT NULL").drop("text_value")
+
+
+def payload_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared STRING payload value of every ok record, coerced to text (never NULL)."""
+    return flatten_by_declared_columns(spark, folder).where("text_value IS NOT NULL").drop("int_value")
+
+
+def conformed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The three feeds' rows in their tables' column order and types, required columns enforced."""
+    from feedweave.feeds import FEEDS
+
+    cls = classified(spark, folder)
+    parts = [FL.to_union_layout(FL.conform_to_schema(FL.flatten_feed(cls, f), f), f.table) for f in FEEDS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

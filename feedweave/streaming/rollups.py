@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.feeds import PRICE
+from feedweave.functions.time import hour_start
 from feedweave.operators import decode as D
 from feedweave.operators import flatten as FL
 from feedweave.sources.topic import read_topic_stream, unique_records
@@ -40,7 +41,7 @@ def hourly_price_stats(records: DataFrame) -> DataFrame:
 
 def hourly_route_counts(records: DataFrame) -> DataFrame:
     """Records per broker hour and route (each feed, dropped, bad)."""
-    routed = D.classify(records).select(F.date_trunc("hour", F.col("broker_time")).alias("hour_start"), D.route_column().alias("route"))
+    routed = D.classify(records).select(hour_start(F.col("broker_time")).alias("hour_start"), D.route_column().alias("route"))
     return routed.groupBy("hour_start", "route").agg(F.count(F.lit(1)).alias("records"))
 
 

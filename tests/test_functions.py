@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedweave.functions.json_coerce import json_double, json_int, json_long, json_text
-from feedweave.functions.time import epoch_ms_of, epoch_ms_to_timestamp, hour_key
+from feedweave.functions.time import epoch_ms_of, epoch_ms_to_timestamp, hour_key, hour_start
 from feedweave.operators import decode as D
 from feedweave.operators import flatten as FL
 from feedweave.feeds import BLOCKTIP, PRICE
@@ -62,6 +62,9 @@ def test_hour_keys_ignore_session_zone(spark):
         assert r["h"] == exp[r["ms"]]
         assert r["back"] == r["ms"]
         assert r["t"] == dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r["ms"])
+    starts = df.select("t", hour_start(F.col("t")).alias("h0")).collect()
+    for r in starts:
+        assert r["h0"] == r["t"].replace(minute=0, second=0, microsecond=0)
 
 
 # Made-up envelopes for the test, covering each decoder outcome.

@@ -126,3 +126,22 @@ def test_heavy_producers(spark, sf001, records):
             assert p in got and abs(got[p] - c) <= 0.001 * n
     for p in got:
         assert counts[p] >= 0.009 * n
+
+
+def test_event_times_and_payload_values(spark, sf001, records):
+    rows = topic.event_times(spark, sf001).collect()
+    exp = {(r["msg_partition"], r["msg_offset"]): r["ts"] for r in records if r["outcome"] == "ok"}
+    assert len(rows) == len(exp)
+    for r in rows:
+        ts = exp[(r["msg_partition"], r["msg_offset"])]
+        assert r["timestamp_ms"] == ts and r["event_hour"] == R.hour_key(R.event_time(ts))
+    nums = topic.payload_numbers(spark, sf001).where("column_name = 'usd_price'").count()
+    assert nums == sum(1 for r in records if r["outcome"] == "ok" and r["source"] == "price")
+
+
+def test_stream_route_counts_per_hour(spark, sf001, records):
+    from feedweave.plans import streams
+
+    got = {(r["hour_start"], r["route"]): r["records"] for r in streams.stream_hourly_feed_counts(spark, sf001).collect()}
+    exp = Counter((r["broker_time"].replace(minute=0, second=0, microsecond=0), r["source"] if r["outcome"] == "ok" else r["outcome"]) for r in records)
+    assert got == dict(exp)
