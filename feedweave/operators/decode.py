@@ -126,6 +126,18 @@ def decode_envelopes(records: DataFrame) -> DataFrame:
     return classify(records).select(*DECODE_COLUMNS)
 
 
+def may_carry_tag(tag: str) -> Column:
+    """A cheap text test that every record decoding to ``tag`` passes.
+
+    An envelope whose source is ``tag`` contains the tag literally, unless the JSON
+    text spells it with ``\\u`` escapes; records with any escape are kept too.  Used
+    before de-duplication, it keeps other feeds out of the shuffle without changing
+    which records decode to ``tag``.
+    """
+    v = F.col("msg_value")
+    return (F.instr(v, tag) > 0) | (F.instr(v, "\\u") > 0)
+
+
 def route_column() -> Column:
     """The route of a classified record: its tag when ok, else ``dropped`` or ``bad``."""
     return F.when(F.col("outcome") == OK, F.col("source")).otherwise(F.col("outcome"))

@@ -17,64 +17,74 @@ from feedweave.sources.topic import read_topic, unique_records
 TOPIC_TABLE = "feed_messages"
 
 
-def records(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per topic record of ``folder/feed_messages.parquet``."""
-    return unique_records(read_topic(spark, f"{folder}/{TOPIC_TABLE}.parquet"))
+def records(spark: SparkSession, folder: str, columns: tuple[str, ...] | None = None, tag: str | None = None) -> DataFrame:
+    """One row per topic record of ``folder/feed_messages.parquet``.
 
+    ``columns`` limits what is carried through the de-duplication shuffle;
+    ``tag`` drops, before the shuffle, records that cannot decode to that feed.
+    """
+    raw = read_topic(spark, f"{folder}/{TOPIC_TABLE}.parquet")
+    if tag is not None:
+        raw = raw.where(D.may_carry_tag(tag))
+    return unique_records(raw, columns)
 
-def classified(spark: SparkSession, folder: str) -> DataFrame:
-    return D.classify(records(spark, folder))
+
+def classified(spark: SparkSession, folder: str, columns: tuple[str, ...] | None = None, tag: str | None = None) -> DataFrame:
+    return D.classify(records(spark, folder, columns, tag))
+
+
+VALUE = ("msg_value",)
 
 
 def decode_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Tag, epoch milliseconds and payload of each record, with its ok/dropped/bad outcome."""
-    return D.decode_envelopes(records(spark, folder))
+    return D.decode_envelopes(records(spark, folder, VALUE))
 
 
 def route_by_source(spark: SparkSession, folder: str) -> DataFrame:
     """Records per route (price, blocktip, fees, dropped, bad)."""
-    return D.route_counts(classified(spark, folder))
+    return D.route_counts(classified(spark, folder, VALUE))
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every record the decoder rejects, unchanged, with the reason."""
-    return D.quarantine(classified(spark, folder))
+    return D.quarantine(classified(spark, folder, ("msg_key", "msg_value", "broker_time")))
 
 
 def unknown_source_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Source tags the router drops, with counts and first/last broker time."""
-    return D.unknown_source_tags(classified(spark, folder))
+    return D.unknown_source_tags(classified(spark, folder, ("msg_value", "broker_time")))
 
 
 def key_tag_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose topic key disagrees with the envelope's source."""
-    return D.key_tag_mismatch(classified(spark, folder))
+    return D.key_tag_mismatch(classified(spark, folder, ("msg_key", "msg_value", "producer_id")))
 
 
 def price_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the price table, dollars truncated to whole dollars."""
-    return FL.flatten_feed(classified(spark, folder), PRICE)
+    return FL.flatten_feed(classified(spark, folder, VALUE, PRICE.tag), PRICE)
 
 
 def blocktip_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the block-tip table: height as a long, hash as text."""
-    return FL.flatten_feed(classified(spark, folder), BLOCKTIP)
+    return FL.flatten_feed(classified(spark, folder, VALUE, BLOCKTIP.tag), BLOCKTIP)
 
 
 def fee_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the fee table: five tiers as integers."""
-    return FL.flatten_feed(classified(spark, folder), FEES)
+    return FL.flatten_feed(classified(spark, folder, VALUE, FEES.tag), FEES)
 
 
 def price_rows_with_cents(spark: SparkSession, folder: str) -> DataFrame:
     """Price rows in the alternative layout keeping epoch milliseconds and cents."""
-    return FL.price_rows_with_cents(classified(spark, folder))
+    return FL.price_rows_with_cents(classified(spark, folder, VALUE, PRICE.tag))
 
 
 def flatten_by_declared_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Long-format rows driven by the declared column catalog ``table_columns``."""
     table_columns = spark.read.parquet(f"{folder}/table_columns.parquet")
-    return FL.flatten_by_declared_columns(classified(spark, folder), table_columns)
+    return FL.flatten_by_declared_columns(classified(spark, folder, VALUE), table_columns)
 
 
 def hourly_price_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,32 +94,32 @@ def hourly_price_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_message_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and broker day: records that reached the broker over ten minutes late."""
-    return R.late_messages(classified(spark, folder))
+    return R.late_messages(classified(spark, folder, ("msg_value", "broker_time")))
 
 
 def duplicate_message_report(spark: SparkSession, folder: str) -> DataFrame:
     """Envelopes published at more than one offset."""
-    return R.duplicate_messages(classified(spark, folder))
+    return R.duplicate_messages(classified(spark, folder, ("msg_value", "broker_time")))
 
 
 def producer_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per poller: records by outcome and first/last broker time."""
-    return R.producer_activity(classified(spark, folder))
+    return R.producer_activity(classified(spark, folder, ("msg_value", "broker_time", "producer_id")))
 
 
 def decode_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts of undecodable records by reason."""
-    return R.decode_errors_by_day(classified(spark, folder))
+    return R.decode_errors_by_day(classified(spark, folder, ("msg_value", "broker_time", "producer_id")))
 
 
 def broker_lag_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate broker-lag quantiles per feed."""
-    return R.broker_lag_percentiles(classified(spark, folder))
+    return R.broker_lag_percentiles(classified(spark, folder, ("msg_value", "broker_time")))
 
 
 def heavy_producers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Pollers publishing at least one percent of all records, with approximate counts."""
-    return R.heavy_producers(records(spark, folder))
+    return R.heavy_producers(records(spark, folder, ("producer_id",)))
 
 
 
@@ -119,7 +129,7 @@ def event_times(spark: SparkSession, folder: str) -> DataFrame:
 
     from feedweave.functions.time import epoch_ms_to_timestamp, hour_key
 
-    ok = classified(spark, folder).where(F.col("outcome") == D.OK)
+    ok = classified(spark, folder, VALUE).where(F.col("outcome") == D.OK)
     t = epoch_ms_to_timestamp(F.col("timestamp_ms"))
     return ok.select("msg_partition", "msg_offset", "source", "timestamp_ms", t.alias("event_time")).withColumn(
         "event_hour", hour_key(F.col("event_time"))
@@ -140,7 +150,7 @@ def conformed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The three feeds' rows in their tables' column order and types, required columns enforced."""
     from feedweave.feeds import FEEDS
 
-    cls = classified(spark, folder)
+    cls = classified(spark, folder, VALUE)
     parts = [FL.to_union_layout(FL.conform_to_schema(FL.flatten_feed(cls, f), f), f.table) for f in FEEDS]
     out = parts[0]
     for p in parts[1:]:

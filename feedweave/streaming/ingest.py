@@ -103,14 +103,31 @@ def start_ingest(
     ``trigger`` defaults to ``{"processingTime": "10 seconds"}``; pass
     ``{"availableNow": True}`` to drain what is there and stop.
     """
+    records = unique_records_stream(spark, topic_path, max_files_per_trigger)
+    return start_ingest_from(records, store, checkpoint, quarantine, trigger, on_table_written)
+
+
+def start_ingest_from(
+    records: DataFrame,
+    store: TableStore,
+    checkpoint: str,
+    quarantine: bool = True,
+    trigger: dict | None = None,
+    on_table_written: Callable[[str, str], None] | None = None,
+):
+    """Start the ingest over any streaming DataFrame of topic records (a folder, Kafka, ...).
+
+    ``records`` needs ``msg_partition, msg_offset, msg_value`` and, for the quarantine,
+    ``msg_key`` and ``broker_time``; one row per record.
+    """
+    spark = records.sparkSession
     store.provision()
     ident = stream_identity(spark, checkpoint)
-    full = unique_records_stream(spark, topic_path, max_files_per_trigger)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         write_ingest_batch(store, batch, f"{ident}-{batch_id:012d}", quarantine, on_table_written)
 
-    writer = full.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
     return writer.start()
 

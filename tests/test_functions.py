@@ -120,3 +120,17 @@ def test_routes_add_up(spark):
     cls = D.classify(_records(spark, [m for m, _, _ in MESSAGES]))
     counts = {r["route"]: r["records"] for r in D.route_counts(cls).collect()}
     assert sum(counts.values()) == len(MESSAGES)
+
+
+def test_tag_prefilter_keeps_escaped_tags(spark):
+    # Made-up envelopes for the test: the tag spelled with a JSON escape still decodes to price.
+    values = [
+        '{"source":"pr\\u0069ce","timestamp":1,"data":"{\\"bitcoin\\":{\\"usd\\":7}}"}',
+        '{"source":"price","timestamp":2,"data":"{}"}',
+        '{"source":"fees","timestamp":3,"data":"{}"}',
+    ]
+    recs = _records(spark, values)
+    cls = D.classify(recs)
+    ok_price = {r["msg_offset"] for r in cls.where("outcome = 'ok' AND source = 'price'").collect()}
+    kept = {r["msg_offset"] for r in recs.where(D.may_carry_tag("price")).collect()}
+    assert ok_price == {0, 1} and ok_price <= kept and 2 not in kept
