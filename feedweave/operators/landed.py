@@ -235,7 +235,7 @@ def stale_tip_runs(blocktip: DataFrame) -> DataFrame:
     """
     keys = usable_heights(blocktip).groupBy("event_time", "block_height").agg(F.count(F.lit(1)).alias("n"))
     order = ["event_time", "block_height"]
-    prev = S.with_previous(keys, order, [])
+    prev = S.with_previous(keys, order, [], keep_bucket=True)
     starts = prev.withColumn(
         "run_start",
         F.when(

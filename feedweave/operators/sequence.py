@@ -63,10 +63,24 @@ def _default_buckets(df: DataFrame) -> int:
 
 
 def bucketed(df: DataFrame, order_cols: list[str], buckets: int | None = None) -> DataFrame:
-    """``df`` with a bucket column that is non-decreasing along ``order_cols``."""
-    key = _numeric_key(df, order_cols[0])
-    bounds = bucket_bounds(df, key, buckets or _default_buckets(df))
-    return df.withColumn(_BUCKET, bucket_of(key, bounds))
+    """``df`` with a bucket column that is non-decreasing along ``order_cols``.
+
+    A frame that already carries the bucket column (from an earlier scan over the same
+    order, kept with ``keep_bucket=True``) is returned as it is, so chained scans share
+    one quantile pass and one shuffle.
+    """
+    if _BUCKET in df.columns:
+        return df
+    keyed = df.withColumn("_seq_key", _numeric_key(df, order_cols[0]))
+    bounds = bucket_bounds(keyed, F.col("_seq_key"), buckets or _default_buckets(df))
+    # The key is a column of its own, so the comparison tree reads it instead of
+    # re-evaluating the conversion at every node.
+    return keyed.withColumn(_BUCKET, bucket_of(F.col("_seq_key"), bounds)).drop("_seq_key")
+
+
+def _keep(df: DataFrame, keep_bucket: bool) -> list[str]:
+    cols = [c for c in df.columns if c != _BUCKET]
+    return cols + [_BUCKET] if keep_bucket else cols
 
 
 def _order(order_cols: list[str]) -> list[Column]:
@@ -74,7 +88,7 @@ def _order(order_cols: list[str]) -> list[Column]:
 
 
 def with_previous(
-    df: DataFrame, order_cols: list[str], value_cols: list[str], prefix: str = "prev_", buckets: int | None = None
+    df: DataFrame, order_cols: list[str], value_cols: list[str], prefix: str = "prev_", buckets: int | None = None, keep_bucket: bool = False
 ) -> DataFrame:
     """Add ``prefix + c`` for every order and value column: that column on the previous row
     in the global order (NULL on the first row)."""
@@ -86,13 +100,13 @@ def with_previous(
     carry = last.select(_BUCKET, F.lag("_last").over(Window.orderBy(_BUCKET)).alias("_carry"))
     joined = local.join(F.broadcast(carry), _BUCKET, "left")
     return joined.select(
-        *df.columns,
+        *_keep(df, keep_bucket),
         *[F.when(F.col("_rn") == 1, F.col("_carry")[c]).otherwise(F.col(prefix + c)).alias(prefix + c) for c in cols],
     )
 
 
 def forward_fill(
-    df: DataFrame, order_cols: list[str], value_cols: list[str], prefix: str = "last_", buckets: int | None = None
+    df: DataFrame, order_cols: list[str], value_cols: list[str], prefix: str = "last_", buckets: int | None = None, keep_bucket: bool = False
 ) -> DataFrame:
     """Add ``prefix + c``: the last non-null value of ``c`` at or before each row in the global order."""
     r = bucketed(df, order_cols, buckets)
@@ -107,11 +121,11 @@ def forward_fill(
     prior = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(_BUCKET, *[F.last(F.col("_s_" + c)["v"], ignorenulls=True).over(prior).alias("_c_" + c) for c in value_cols])
     joined = local.join(F.broadcast(carry), _BUCKET, "left")
-    return joined.select(*df.columns, *[F.coalesce(F.col("_l_" + c), F.col("_c_" + c)).alias(prefix + c) for c in value_cols])
+    return joined.select(*_keep(df, keep_bucket), *[F.coalesce(F.col("_l_" + c), F.col("_c_" + c)).alias(prefix + c) for c in value_cols])
 
 
 def running_sum(
-    df: DataFrame, order_cols: list[str], value_cols: list[str], prefix: str = "cum_", buckets: int | None = None
+    df: DataFrame, order_cols: list[str], value_cols: list[str], prefix: str = "cum_", buckets: int | None = None, keep_bucket: bool = False
 ) -> DataFrame:
     """Add ``prefix + c``: the inclusive running sum of ``c`` in the global order."""
     r = bucketed(df, order_cols, buckets)
@@ -121,7 +135,7 @@ def running_sum(
     prior = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(_BUCKET, *[F.coalesce(F.sum("_t_" + c).over(prior), F.lit(0)).alias("_c_" + c) for c in value_cols])
     joined = local.join(F.broadcast(carry), _BUCKET, "left")
-    return joined.select(*df.columns, *[(F.col("_l_" + c) + F.col("_c_" + c)).alias(prefix + c) for c in value_cols])
+    return joined.select(*_keep(df, keep_bucket), *[(F.col("_l_" + c) + F.col("_c_" + c)).alias(prefix + c) for c in value_cols])
 
 
 def exponential_smoothing(
