@@ -26,6 +26,7 @@ from feedweave.sources.tables import QUARANTINE_TABLE, TableStore
 from feedweave.sources.topic import unique_records
 
 _IDENTITY_DIR = "feedweave-stream-identity"
+DEFAULT_FILES_PER_BATCH = 256  # bounds each micro-batch of a file topic, also when draining with availableNow
 
 
 class UndecodableRecord(RuntimeError):
@@ -103,7 +104,7 @@ def start_ingest(
     ``trigger`` defaults to ``{"processingTime": "10 seconds"}``; pass
     ``{"availableNow": True}`` to drain what is there and stop.
     """
-    records = unique_records_stream(spark, topic_path, max_files_per_trigger)
+    records = unique_records_stream(spark, topic_path, max_files_per_trigger or DEFAULT_FILES_PER_BATCH)
     return start_ingest_from(records, store, checkpoint, quarantine, trigger, on_table_written)
 
 

@@ -56,47 +56,53 @@ def poller_sessions(records: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
     return sessions.select("producer_id", "session_start", "session_end", "records")
 
 
+def _slot(table_root: str, batch_id: int) -> str:
+    return f"{table_root}/slot-{batch_id % 2}"
+
+
 def run_rollup_to_table(
-    rollup: DataFrame, table_root: str, checkpoint: str, view_name: str | None = None, trigger: dict | None = None
+    rollup: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    view_name: str | None = None,
+    trigger: dict | None = None,
+    on_publish=None,
 ):
     """Keep the complete result of a streaming aggregation in a table under ``table_root``.
 
-    Every micro-batch writes the current result to ``<table_root>/v<batch>`` and then
-    points the temporary view ``view_name`` at it.  Returns the ``StreamingQuery``.
+    Micro-batches alternate between two slot folders: batch ``b`` overwrites slot
+    ``b % 2`` while readers still use the other one, then the temporary view
+    ``view_name`` is pointed at the new slot.  Storage stays at two copies of the
+    result, and a replayed batch rewrites its own slot.  Returns the ``StreamingQuery``.
     """
     spark = rollup.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        path = f"{table_root}/v{batch_id:012d}"
+        path = _slot(table_root, batch_id)
         batch.write.mode("overwrite").parquet(path)
         if view_name:
             spark.read.parquet(path).createOrReplaceTempView(view_name)
+        if on_publish:
+            on_publish(batch_id)
 
     writer = rollup.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
-def latest_version(spark: SparkSession, table_root: str, schema: str | None = None) -> DataFrame:
-    """The newest complete result written by :func:`run_rollup_to_table`."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(table_root)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path) if s.getPath().getName().startswith("v"))
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{table_root}/{names[-1]}")
-
-
 def drain(spark: SparkSession, rollup: DataFrame, table_root: str, checkpoint: str, schema: str | None = None) -> DataFrame:
     """Run a rollup over everything available, stop, and return its final table."""
-    q = run_rollup_to_table(rollup, table_root, checkpoint, trigger={"availableNow": True})
+    published: list[int] = []
+    q = run_rollup_to_table(rollup, table_root, checkpoint, trigger={"availableNow": True}, on_publish=published.append)
     try:
         q.awaitTermination()
     finally:
         q.stop()
     if q.exception() is not None:
         raise q.exception()
-    return latest_version(spark, table_root, schema)
+    if not published:
+        return spark.createDataFrame([], rollup.schema)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(_slot(table_root, published[-1]))
 
 
 def stream_records_to_table(spark: SparkSession, topic_path: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None):
