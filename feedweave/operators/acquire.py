@@ -260,3 +260,22 @@ def as_topic_records(messages: DataFrame, partitions: int = TOPIC_PARTITIONS) ->
         "timestamp_ms",
         "payload",
     )
+
+
+def served_replies(fetch_log: DataFrame, replies: DataFrame) -> DataFrame:
+    """The replies each request was actually served (attempts 1 .. its attempt count)."""
+    served = fetch_log.select("request_id", "step", "scheduled_time", "attempts").where(F.col("attempts") > 0)
+    return replies.join(served, "request_id").where(F.col("attempt") <= F.col("attempts"))
+
+
+def reply_latency_by_step(fetch_log: DataFrame, replies: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of the schedule and step: served replies and their latency (mean, ~p95, max)."""
+    from feedweave.functions.time import utc_day
+
+    s = served_replies(fetch_log, replies)
+    return s.groupBy(utc_day(F.col("scheduled_time")).alias("day"), "step").agg(
+        F.count(F.lit(1)).alias("served_replies"),
+        F.avg("elapsed_ms").alias("avg_elapsed_ms"),
+        F.percentile_approx("elapsed_ms", 0.95, accuracy).cast("int").alias("p95_elapsed_ms"),
+        F.max("elapsed_ms").alias("max_elapsed_ms"),
+    )

@@ -417,3 +417,22 @@ def validate_landed_tables(
         )
     return _union(parts).where(F.col("violations") > 0)
 
+
+
+def block_interval_stats(blocktip: DataFrame) -> DataFrame:
+    """Seconds between the first sightings of consecutive block heights, per UTC day.
+
+    Each usable height's first sighting is paired with that of the height just below
+    it (only when that height was seen too, so missed blocks do not inflate the
+    interval); the day is that of the later block.  Intervals may be negative when
+    pollers saw tips out of order; they are kept as observed.
+    """
+    first = usable_heights(blocktip).groupBy("block_height").agg(F.min("event_time").alias("first_seen"))
+    prev = S.with_previous(first, ["block_height"], ["first_seen"])
+    pairs = prev.where(F.col("prev_block_height") == F.col("block_height") - 1)
+    secs = micros_between("prev_first_seen", "first_seen") / 1_000_000
+    return pairs.groupBy(utc_day(F.col("first_seen")).alias("day")).agg(
+        F.count(F.lit(1)).alias("intervals"),
+        F.avg(secs).alias("avg_interval_seconds"),
+        F.max(secs).alias("max_interval_seconds"),
+    )

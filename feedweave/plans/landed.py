@@ -157,3 +157,8 @@ def scan_tables(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def block_interval_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Time between consecutive blocks' first sightings, per day."""
+    return L.block_interval_stats(_blocktip(spark, folder))

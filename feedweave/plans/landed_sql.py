@@ -206,7 +206,18 @@ UNPIVOT (violations FOR rule IN (required_null, wrong_source, hour_mismatch, opt
 WHERE violations > 0
 """
 
+BLOCK_INTERVAL_STATS_SQL = """
+WITH f AS (SELECT block_height, min(event_time) AS first_seen FROM mempool_blocktip WHERE block_height > 0 GROUP BY 1),
+l AS (SELECT block_height, first_seen, lag(block_height) OVER w AS prev_h, lag(first_seen) OVER w AS prev_t
+      FROM f WINDOW w AS (ORDER BY block_height))
+SELECT CAST(first_seen AS DATE) AS day, count(*) AS intervals,
+       avg((epoch_us(first_seen) - epoch_us(prev_t)) / 1000000.0) AS avg_interval_seconds,
+       max((epoch_us(first_seen) - epoch_us(prev_t)) / 1000000.0) AS max_interval_seconds
+FROM l WHERE prev_h = block_height - 1 GROUP BY 1
+"""
+
 REFERENCE_SQL = {
+    "block_interval_stats": BLOCK_INTERVAL_STATS_SQL,
     "latest_row_per_feed": LATEST_ROW_PER_FEED_SQL,
     "row_counts_per_table": ROW_COUNTS_PER_TABLE_SQL,
     "hourly_rollup_all_feeds": HOURLY_ROLLUP_ALL_FEEDS_SQL,

@@ -124,3 +124,8 @@ def poll_to_tables(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, f"{work}/tables", None)
     run_ingest_to_end(spark, topic, store, f"{work}/checkpoint", quarantine=True)
     return read_union(store)
+
+
+def reply_latency_by_step(spark: SparkSession, folder: str) -> DataFrame:
+    """Latency of the replies actually served, per day and request step."""
+    return A.reply_latency_by_step(fetch_log(spark, folder), _replies(spark, folder))

@@ -147,3 +147,19 @@ def test_live_fetch_with_injected_transport(spark):
     got = {r["request_id"]: r for r in A.fetch_http(reqs, transport=transport, sleep=waits.append).collect()}
     assert got[0]["outcome"] == "ok" and got[0]["attempts"] == 3 and got[0]["body"] == '{"bitcoin":{"usd":1.5}}'
     assert got[1]["outcome"] == "http_error" and got[1]["status"] == 500 and got[1]["body"] is None
+
+
+def test_reply_latency_counts_only_served_replies(spark, case):
+    folder, reqs, fetched = case
+    reps = [r.asDict() for r in spark.read.parquet(f"{folder}/http_responses.parquet").collect()]
+    day_step = {r["request_id"]: (r["scheduled_time"].date(), r["step"]) for r in reqs}
+    exp = defaultdict(list)
+    for r in reps:
+        f = fetched.get(r["request_id"])
+        if f is not None and r["attempt"] <= f["attempts"]:
+            exp[day_step[r["request_id"]]].append(r["elapsed_ms"])
+    got = {(r["day"], r["step"]): r for r in producer.reply_latency_by_step(spark, folder).collect()}
+    assert set(got) == set(exp)
+    for k, v in exp.items():
+        assert got[k]["served_replies"] == len(v) and got[k]["max_elapsed_ms"] == max(v)
+        assert abs(got[k]["avg_elapsed_ms"] - sum(v) / len(v)) < 1e-6
