@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweave.functions.time import epoch_micros_of
+from feedweave.session import materialize
 
 _BUCKET = "_seq_bucket"
 
@@ -150,6 +151,9 @@ def exponential_smoothing(
     summaries, which are one row per bucket.
     """
     beta = 1.0 - alpha
+    # The series is read by several passes (count, cut points, summaries, result);
+    # storing it once keeps the source table from being aggregated again for each.
+    series = materialize(series, "smoothing-input")
     n = series.count()
     buckets = max(1, -(-n // max_bucket_rows))
     r = bucketed(series, [order_col], buckets)
