@@ -43,13 +43,6 @@ def mempool_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return read_union(store)
 
 
-def quarantined_by_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantine table a backfill writes."""
-    store = new_store(spark, "backfill")
-    batch_ingest(store, unique_records(read_topic(spark, topic_path(folder))))
-    return store.read("mempool_quarantine")
-
-
 def seed_store(store: TableStore, folder: str) -> None:
     """Load existing landed tables from ``folder`` into ``store`` as they are."""
     store.provision()

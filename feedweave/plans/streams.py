@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweave.session import new_work_dir
+from feedweave.sources.topic import stream_records
 from feedweave.streaming import rollups as R
 
 TOPIC_TABLE = "feed_messages"
@@ -25,21 +26,21 @@ def read_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly price count, min, max and mean maintained while the topic streams in."""
     work = new_work_dir(spark, "hourly-price-stats")
-    rollup = R.hourly_price_stats(R.topic_records(spark, _topic(folder)))
+    rollup = R.hourly_price_stats(stream_records(spark, _topic(folder)))
     return R.drain(spark, rollup, f"{work}/table", f"{work}/checkpoint")
 
 
 def stream_hourly_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per broker hour and route, maintained while the topic streams in."""
     work = new_work_dir(spark, "hourly-route-counts")
-    rollup = R.hourly_route_counts(R.topic_records(spark, _topic(folder)))
+    rollup = R.hourly_route_counts(stream_records(spark, _topic(folder)))
     return R.drain(spark, rollup, f"{work}/table", f"{work}/checkpoint")
 
 
 def stream_poller_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Per-poller activity sessions from the live topic."""
     work = new_work_dir(spark, "poller-sessions")
-    rollup = R.poller_sessions(R.topic_records(spark, _topic(folder)))
+    rollup = R.poller_sessions(stream_records(spark, _topic(folder)))
     return R.drain(spark, rollup, f"{work}/table", f"{work}/checkpoint")
 
 

@@ -90,11 +90,8 @@ def unique_records(records: DataFrame, columns: list[str] | tuple[str, ...] | No
 
 
 def stream_records(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``read_topic_stream`` followed by record de-duplication, projected to the record identity,
-    value and broker time."""
-    return unique_records(read_topic_stream(spark, path, max_files_per_trigger)).select(
-        "msg_partition", "msg_offset", "msg_value", "broker_time"
-    )
+    """The topic folder as a stream with one row per record across all micro-batches."""
+    return unique_records(read_topic_stream(spark, path, max_files_per_trigger))
 
 
 def publish_to_folder(messages: DataFrame, path: str) -> None:

@@ -23,7 +23,7 @@ from feedweave.feeds import FEEDS
 from feedweave.operators import decode as D
 from feedweave.operators import flatten as FL
 from feedweave.sources.tables import QUARANTINE_TABLE, TableStore
-from feedweave.sources.topic import unique_records
+from feedweave.sources.topic import stream_records
 
 _IDENTITY_DIR = "feedweave-stream-identity"
 DEFAULT_FILES_PER_BATCH = 256  # bounds each micro-batch of a file topic, also when draining with availableNow
@@ -104,7 +104,7 @@ def start_ingest(
     ``trigger`` defaults to ``{"processingTime": "10 seconds"}``; pass
     ``{"availableNow": True}`` to drain what is there and stop.
     """
-    records = unique_records_stream(spark, topic_path, max_files_per_trigger or DEFAULT_FILES_PER_BATCH)
+    records = stream_records(spark, topic_path, max_files_per_trigger or DEFAULT_FILES_PER_BATCH)
     return start_ingest_from(records, store, checkpoint, quarantine, trigger, on_table_written)
 
 
@@ -133,13 +133,6 @@ def start_ingest_from(
     return writer.start()
 
 
-def unique_records_stream(spark: SparkSession, topic_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Topic records of a folder as a stream, one row per record across all batches."""
-    from feedweave.sources.topic import read_topic_stream
-
-    return unique_records(read_topic_stream(spark, topic_path, max_files_per_trigger))
-
-
 def run_ingest_to_end(spark: SparkSession, topic_path: str, store: TableStore, checkpoint: str, **kwargs) -> None:
     """Drain everything currently in the topic folder and stop."""
     q = start_ingest(spark, topic_path, store, checkpoint, trigger={"availableNow": True}, **kwargs)

@@ -18,16 +18,11 @@ from feedweave.feeds import PRICE
 from feedweave.functions.time import hour_start
 from feedweave.operators import decode as D
 from feedweave.operators import flatten as FL
-from feedweave.sources.topic import read_topic_stream, unique_records
+from feedweave.sources.topic import stream_records
 
 SESSION_GAP = "15 minutes"  # silence that ends a poller's session
 
 
-def topic_records(spark: SparkSession, topic_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic folder as a stream of records, mirror repeats removed."""
-    return unique_records(read_topic_stream(spark, topic_path, max_files_per_trigger))
-
-
 def hourly_price_stats(records: DataFrame) -> DataFrame:
     """Observations, least/greatest and mean ``usd_price`` per UTC hour key of the price feed."""
     rows = FL.flatten_feed(D.classify(records), PRICE)
@@ -111,7 +106,7 @@ def stream_records_to_table(spark: SparkSession, topic_path: str, sink: str, che
     The file sink commits each micro-batch exactly once through its metadata log, so
     batch readers of ``sink`` see each record once even across restarts.
     """
-    recs = topic_records(spark, topic_path, max_files_per_trigger).select("msg_partition", "msg_offset", "msg_value", "broker_time")
+    recs = stream_records(spark, topic_path, max_files_per_trigger).select("msg_partition", "msg_offset", "msg_value", "broker_time")
     q = recs.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         q.awaitTermination()
