@@ -24,3 +24,15 @@ def test_landed_scans_prune_columns_and_push_filters(spark, sf001):
     plan = _plan(landed.first_sighting_per_block_height(spark, sf001))
     assert "PushedFilters: [IsNotNull(block_height), GreaterThan(block_height,0)]" in plan
     assert "ReadSchema: struct<event_time:timestamp_ntz,block_height:bigint,block_hash:string>" in plan
+
+
+def test_decode_and_flatten_alone_do_not_shuffle(spark, sf001):
+    from feedweave.feeds import FEES
+    from feedweave.operators import decode as D
+    from feedweave.operators import flatten as FL
+    from feedweave.sources.topic import read_topic
+
+    raw = read_topic(spark, f"{sf001}/feed_messages.parquet")
+    for df in (FL.flatten_feed(D.classify(raw), FEES), D.classify(raw)):
+        plan = _plan(df)
+        assert "Exchange" not in plan and "Python" not in plan

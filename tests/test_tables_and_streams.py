@@ -128,3 +128,28 @@ def test_poller_sessions_match_pandas(spark, sf0001):
             n += 1
         exp[(pid, start.to_pydatetime())] = (prev.to_pydatetime(), n)
     assert got == exp
+
+
+def test_backfill_is_the_union_of_feed_rows(spark, sf0001):
+    from feedweave.operators import flatten as FL
+
+    backfill = ingest.mempool_batch_backfill(spark, sf0001)
+    union = None
+    for f, job in ((FEEDS[0], topic.price_rows), (FEEDS[1], topic.blocktip_rows), (FEEDS[2], topic.fee_rows)):
+        part = FL.to_union_layout(job(spark, sf0001), f.table)
+        union = part if union is None else union.unionByName(part)
+    assert backfill.exceptAll(union).count() == 0 and union.exceptAll(backfill).count() == 0
+    conformed = topic.conformed_rows(spark, sf0001)
+    assert conformed.exceptAll(backfill).count() == 0 and backfill.exceptAll(conformed).count() == 0
+
+
+def test_poll_to_tables_ingests_every_published_message(spark, sf0001):
+    from feedweave.operators import decode as D
+    from feedweave.plans import producer
+
+    msgs = producer.poll_and_publish(spark, sf0001)
+    cls = D.classify(msgs.selectExpr("cast(poll_id as int) as msg_partition", "poll_id as msg_offset", "msg_value"))
+    ok = cls.where("outcome = 'ok'").count()
+    rows = producer.poll_to_tables(spark, sf0001)
+    assert rows.count() == ok
+    assert rows.groupBy("table_name").count().count() <= 3
