@@ -134,3 +134,10 @@ def test_tag_prefilter_keeps_escaped_tags(spark):
     ok_price = {r["msg_offset"] for r in cls.where("outcome = 'ok' AND source = 'price'").collect()}
     kept = {r["msg_offset"] for r in recs.where(D.may_carry_tag("price")).collect()}
     assert ok_price == {0, 1} and ok_price <= kept and 2 not in kept
+
+
+def test_raise_on_bad_fails_on_action(spark):
+    ok_only = D.raise_on_bad(D.classify(_records(spark, ['{"source":"fees","timestamp":3,"data":"{}"}'])))
+    assert ok_only.count() == 1
+    with pytest.raises(Exception, match="undecodable record at partition 0 offset 1: not_object"):
+        D.raise_on_bad(D.classify(_records(spark, ['{"source":"fees","timestamp":3,"data":"{}"}', "{bad"]))).count()
