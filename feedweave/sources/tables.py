@@ -164,3 +164,14 @@ class TableStore:
         out.repartitionByRange("event_day", "event_time").write.partitionBy("event_day").parquet(location)
         schema = _nullable(self.schema(table)).add("event_day", T.DateType())
         return self.spark.read.schema(schema).parquet(location)
+
+
+def append_to_catalog_table(rows: DataFrame, qualified_name: str) -> None:
+    """Append ``rows`` to a table of a DataSource V2 catalog (for example an Iceberg catalog).
+
+    Such catalogs commit each append atomically, so no commit folders are needed;
+    the columns are matched by name.  This path needs the catalog's connector on the
+    classpath and is not exercised by the tests here.
+    """
+    target = rows.sparkSession.table(qualified_name)
+    rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields]).writeTo(qualified_name).append()
