@@ -61,7 +61,25 @@ def write_ingest_batch(
     anything is written when the batch holds a bad record.  ``on_table_written`` is
     called after each table write with ``(table, commit_id)`` (metrics, tracing).
     """
-    classified = D.classify(records).persist(StorageLevel.MEMORY_AND_DISK)
+    # Keep only what the writes below read: flattening needs the parsed payload, the
+    # quarantine needs the raw record, and only for bad records.
+    is_bad = F.col("outcome") == D.BAD
+    classified = (
+        D.classify(records)
+        .select(
+            "msg_partition",
+            "msg_offset",
+            F.when(is_bad, F.col("msg_key")).alias("msg_key"),
+            F.when(is_bad, F.col("msg_value")).alias("msg_value"),
+            "broker_time",
+            "outcome",
+            "reason",
+            "source",
+            "timestamp_ms",
+            "payload_json",
+        )
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         if not quarantine:
             first_bad = (
