@@ -10,9 +10,14 @@ from feedweave.sources.topic import read_topic, unique_records
 from tests import reference_decoder as R
 
 
-@pytest.fixture(scope="module")
-def topic(spark, sf001):
-    recs = unique_records(read_topic(spark, f"{sf001}/feed_messages.parquet"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def topic(request, spark):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), request.param)
+    recs = unique_records(read_topic(spark, f"{folder}/feed_messages.parquet"))
     cls = D.classify(recs).cache()
     pdf = recs.toPandas()
     yield cls, pdf

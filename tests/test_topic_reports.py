@@ -12,9 +12,18 @@ from tests import reference_decoder as R
 EPOCH = datetime(1970, 1, 1)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    import os
+
+    from tests.conftest import data_root
+
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def records(spark, sf001):
-    pdf = topic.records(spark, sf001).toPandas()
+def records(spark, folder):
+    pdf = topic.records(spark, folder).toPandas()
     out = []
     for r in pdf.itertuples(index=False):
         outcome, reason, source, ts, payload, _ = R.decode(r.msg_value)
@@ -31,15 +40,15 @@ def ms(t):
     return (t - EPOCH) // __import__("datetime").timedelta(milliseconds=1)
 
 
-def test_route_counts(spark, sf001, records):
-    got = {r["route"]: r["records"] for r in topic.route_by_source(spark, sf001).collect()}
+def test_route_counts(spark, folder, records):
+    got = {r["route"]: r["records"] for r in topic.route_by_source(spark, folder).collect()}
     exp = Counter(r["source"] if r["outcome"] == "ok" else r["outcome"] for r in records)
     assert got == dict(exp)
     assert sum(got.values()) == len(records)
 
 
-def test_unknown_tags(spark, sf001, records):
-    got = {r["tag"]: r["records"] for r in topic.unknown_source_tags(spark, sf001).collect()}
+def test_unknown_tags(spark, folder, records):
+    got = {r["tag"]: r["records"] for r in topic.unknown_source_tags(spark, folder).collect()}
     exp = Counter(r["tag"] for r in records if r["outcome"] == "dropped")
     for tag, n in exp.items():
         if tag is not None:
@@ -47,8 +56,8 @@ def test_unknown_tags(spark, sf001, records):
     assert sum(got.values()) == sum(exp.values())
 
 
-def test_key_tag_mismatch(spark, sf001, records):
-    got = {(r["msg_partition"], r["msg_offset"]) for r in topic.key_tag_mismatch(spark, sf001).collect()}
+def test_key_tag_mismatch(spark, folder, records):
+    got = {(r["msg_partition"], r["msg_offset"]) for r in topic.key_tag_mismatch(spark, folder).collect()}
     exp = set()
     for r in records:
         ok, env = R.parse(r["msg_value"])
@@ -58,8 +67,8 @@ def test_key_tag_mismatch(spark, sf001, records):
     assert got == exp
 
 
-def test_producer_activity(spark, sf001, records):
-    got = {r["producer_id"]: (r["records"], r["ok_records"], r["dropped_records"], r["bad_records"]) for r in topic.producer_activity(spark, sf001).collect()}
+def test_producer_activity(spark, folder, records):
+    got = {r["producer_id"]: (r["records"], r["ok_records"], r["dropped_records"], r["bad_records"]) for r in topic.producer_activity(spark, folder).collect()}
     exp = defaultdict(lambda: [0, 0, 0, 0])
     idx = {"ok": 1, "dropped": 2, "bad": 3}
     for r in records:
@@ -69,8 +78,8 @@ def test_producer_activity(spark, sf001, records):
     assert got == {k: tuple(v) for k, v in exp.items()}
 
 
-def test_late_messages(spark, sf001, records):
-    got = {(r["source"], r["day"]): (r["late_records"], r["max_lag_seconds"]) for r in topic.late_message_report(spark, sf001).collect()}
+def test_late_messages(spark, folder, records):
+    got = {(r["source"], r["day"]): (r["late_records"], r["max_lag_seconds"]) for r in topic.late_message_report(spark, folder).collect()}
     exp = defaultdict(lambda: [0, None])
     for r in records:
         if r["outcome"] != "ok":
@@ -83,14 +92,14 @@ def test_late_messages(spark, sf001, records):
     assert got == {k: (v[0], v[1] // 1000) for k, v in exp.items()}
 
 
-def test_duplicate_messages(spark, sf001, records):
-    got = {r["msg_value"]: r["copies"] for r in topic.duplicate_message_report(spark, sf001).collect()}
+def test_duplicate_messages(spark, folder, records):
+    got = {r["msg_value"]: r["copies"] for r in topic.duplicate_message_report(spark, folder).collect()}
     exp = Counter(r["msg_value"] for r in records if r["outcome"] == "ok")
     assert got == {k: v for k, v in exp.items() if v >= 2}
 
 
-def test_decode_errors(spark, sf001, records):
-    got = {(r["day"], r["reason"]): (r["bad_records"], r["producers"]) for r in topic.decode_error_summary(spark, sf001).collect()}
+def test_decode_errors(spark, folder, records):
+    got = {(r["day"], r["reason"]): (r["bad_records"], r["producers"]) for r in topic.decode_error_summary(spark, folder).collect()}
     exp = defaultdict(lambda: [0, set()])
     for r in records:
         if r["outcome"] == "bad":
@@ -101,8 +110,8 @@ def test_decode_errors(spark, sf001, records):
     assert got == {k: (v[0], len(v[1])) for k, v in exp.items()}
 
 
-def test_broker_lag_percentiles_within_rank_tolerance(spark, sf001, records):
-    rows = topic.broker_lag_percentiles(spark, sf001).collect()
+def test_broker_lag_percentiles_within_rank_tolerance(spark, folder, records):
+    rows = topic.broker_lag_percentiles(spark, folder).collect()
     lags = defaultdict(list)
     for r in records:
         if r["outcome"] == "ok":
@@ -117,8 +126,8 @@ def test_broker_lag_percentiles_within_rank_tolerance(spark, sf001, records):
             assert row[col] in vals[lo - 1 : hi], (row["source"], col)
 
 
-def test_heavy_producers(spark, sf001, records):
-    got = {r["producer_id"]: r["records_approx"] for r in topic.heavy_producers_approx(spark, sf001).collect()}
+def test_heavy_producers(spark, folder, records):
+    got = {r["producer_id"]: r["records_approx"] for r in topic.heavy_producers_approx(spark, folder).collect()}
     counts = Counter(r["producer_id"] for r in records if r["producer_id"] is not None)
     n = sum(counts.values())
     for p, c in counts.items():
@@ -128,20 +137,20 @@ def test_heavy_producers(spark, sf001, records):
         assert counts[p] >= 0.009 * n
 
 
-def test_event_times_and_payload_values(spark, sf001, records):
-    rows = topic.event_times(spark, sf001).collect()
+def test_event_times_and_payload_values(spark, folder, records):
+    rows = topic.event_times(spark, folder).collect()
     exp = {(r["msg_partition"], r["msg_offset"]): r["ts"] for r in records if r["outcome"] == "ok"}
     assert len(rows) == len(exp)
     for r in rows:
         ts = exp[(r["msg_partition"], r["msg_offset"])]
         assert r["timestamp_ms"] == ts and r["event_hour"] == R.hour_key(R.event_time(ts))
-    nums = topic.payload_numbers(spark, sf001).where("column_name = 'usd_price'").count()
+    nums = topic.payload_numbers(spark, folder).where("column_name = 'usd_price'").count()
     assert nums == sum(1 for r in records if r["outcome"] == "ok" and r["source"] == "price")
 
 
-def test_stream_route_counts_per_hour(spark, sf001, records):
+def test_stream_route_counts_per_hour(spark, folder, records):
     from feedweave.plans import streams
 
-    got = {(r["hour_start"], r["route"]): r["records"] for r in streams.stream_hourly_feed_counts(spark, sf001).collect()}
+    got = {(r["hour_start"], r["route"]): r["records"] for r in streams.stream_hourly_feed_counts(spark, folder).collect()}
     exp = Counter((r["broker_time"].replace(minute=0, second=0, microsecond=0), r["source"] if r["outcome"] == "ok" else r["outcome"]) for r in records)
     assert got == dict(exp)
