@@ -23,9 +23,15 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).parquet(path)
 
 
-def stream_location(path: str) -> tuple[str, str | None]:
-    """A file stream reads folders: a single Parquet file becomes (its folder, its name as a filter)."""
-    if path.rstrip("/").endswith(".parquet"):
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream reads folders: a single file becomes (its folder, its name as a filter).
+
+    A folder - including a folder named like a file, as Spark writes tables - is read
+    as it is.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile():
         folder, _, name = path.rstrip("/").rpartition("/")
         return folder, name
     return path, None
@@ -37,7 +43,7 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     The schema is given, never inferred; ``max_files_per_trigger`` bounds the size of
     each micro-batch.
     """
-    folder, name = stream_location(path)
+    folder, name = stream_location(spark, path)
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if name:
         reader = reader.option("pathGlobFilter", name)

@@ -153,3 +153,10 @@ def test_poll_to_tables_ingests_every_published_message(spark, sf0001):
     rows = producer.poll_to_tables(spark, sf0001)
     assert rows.count() == ok
     assert rows.groupBy("table_name").count().count() <= 3
+
+
+def test_stream_reads_a_table_folder_named_like_a_file(spark, sf0001, scratch):
+    folder = os.path.join(scratch, "as-folder")
+    read_topic(spark, f"{sf0001}/feed_messages.parquet").repartition(3).write.parquet(f"{folder}/feed_messages.parquet")
+    got = streams.read_topic_stream(spark, folder).count()
+    assert got == topic.records(spark, sf0001).count()
