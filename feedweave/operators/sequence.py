@@ -68,13 +68,15 @@ def bucketed(df: DataFrame, order_cols: list[str], buckets: int | None = None) -
 
     A frame that already carries the bucket column (from an earlier scan over the same
     order, kept with ``keep_bucket=True``) is returned as it is, so chained scans share
-    one quantile pass and one shuffle.
+    one stored input, one quantile pass and one shuffle.
     """
+    if _BUCKET in df.columns:
+        # A chained scan: its input is built on an already stored frame, so re-reading
+        # it for the passes below is cheap.
+        return df
     # The input is read three times (cut points, per-bucket windows, bucket summaries);
     # storing it once keeps its upstream aggregation from running three times.
     stored = materialize(df, "ordered-scan")
-    if _BUCKET in stored.columns:
-        return stored
     keyed = stored.withColumn("_seq_key", _numeric_key(stored, order_cols[0]))
     bounds = bucket_bounds(keyed, F.col("_seq_key"), buckets or _default_buckets(stored))
     # The key is a column of its own, so the comparison tree reads it instead of

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 
@@ -31,12 +32,20 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df, purpose: str):
-    """Cut lineage: a reliable checkpoint when a checkpoint dir is set, else a Parquet copy
-    in a new folder under the shared root.  The result reads back exactly the rows and
-    partitions that were computed once, so later actions see one consistent version."""
+    """Cut lineage and store ``df`` once in shared storage; later passes read the stored rows.
+
+    With a checkpoint folder set, this is a reliable checkpoint of the persisted
+    frame (persisting first means the rows are computed once, not once more for the
+    checkpoint write); otherwise a Parquet copy in a new folder under the warehouse.
+    Recovery after a lost executor starts from the stored files either way.
+    """
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return cached.checkpoint(eager=True)
+        finally:
+            cached.unpersist()
     path = new_work_dir(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
