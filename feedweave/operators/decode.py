@@ -50,7 +50,7 @@ def classify(records: DataFrame) -> DataFrame:
     ``payload_json`` (the parsed payload, a ``VARIANT``; NULL when empty or not JSON).
     """
     # Each stage computes its values once; later stages refer to them by column, so
-    # no parse or path lookup is repeated per reference.
+    # no parse or path lookup is repeated where a value is used twice.
     env = records.withColumn("_env", F.try_parse_json("msg_value"))
     step = env.select(
         "*",
@@ -113,7 +113,7 @@ def classify(records: DataFrame) -> DataFrame:
     )
     # The decode columns leave through a one-row generator.  Filters on them (routing,
     # outcome checks) then stay above it instead of being pushed down and inlined,
-    # which would re-run the JSON parse once per reference.
+    # which would re-run the JSON parse once for every use.
     out = step.select(*records.columns, F.inline(F.array(decoded)))
     return out
 

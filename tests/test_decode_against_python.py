@@ -7,7 +7,7 @@ from feedweave.feeds import BLOCKTIP, FEES, PRICE
 from feedweave.operators import decode as D
 from feedweave.operators import flatten as FL
 from feedweave.sources.topic import read_topic, unique_records
-from tests import reference_decoder as R
+from tests import python_decoder as R
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from feedweave.plans import topic
-from tests import reference_decoder as R
+from tests import python_decoder as R
 
 EPOCH = datetime(1970, 1, 1)
 
