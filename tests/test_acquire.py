@@ -163,3 +163,18 @@ def test_reply_latency_counts_only_served_replies(spark, case):
     for k, v in exp.items():
         assert got[k]["served_replies"] == len(v) and got[k]["max_elapsed_ms"] == max(v)
         assert abs(got[k]["avg_elapsed_ms"] - sum(v) / len(v)) < 1e-6
+
+
+def test_live_fetch_gives_up_after_six_rate_limited_replies():
+    from feedweave.operators.acquire import _fetch_one
+
+    # Made-up endpoint for the test that always answers 429.
+    calls, waits = [], []
+
+    def transport(url):
+        calls.append(url)
+        return 429, ""
+
+    outcome, status, attempts, limited, body = _fetch_one("http://a.invalid/x", transport, waits.append)
+    assert (outcome, status, attempts, limited, body) == ("rate_limited", 429, 6, 6, None)
+    assert waits == [1, 2, 4, 8, 16] and len(calls) == 6
