@@ -170,17 +170,25 @@ def fit_severity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         )
     )
     kept = np.array(sorted(r.feature for r in telling.select("feature").collect()), np.int64)
-    mask = F.transform(
-        F.filter(F.arrays_zip("feature", "value"), lambda x: F.array_contains(F.lit(kept.tolist()), x["feature"])),
-        lambda x: x,
-    )
-    found = examples.select("toxic", mask.alias("x")).toPandas()
-    counts = found["x"].map(len).to_numpy()
-    row = np.repeat(np.arange(len(found)), counts)
-    pairs = [p for x in found["x"] for p in x]
-    feature = np.array([p["feature"] for p in pairs], np.int64)
-    value = np.array([p["value"] for p in pairs], float)
-    is_toxic = found["toxic"].to_numpy(bool)
+
+    @F.arrow_udf("struct<feature: array<int>, value: array<float>>")
+    def only_kept(features: pa.Array, values: pa.Array) -> pa.Array:
+        flat = features.values.slice(features.offsets[0].as_py()).to_numpy()
+        used = np.isin(flat, kept)
+        ends = np.concatenate([[0], np.cumsum(used)])[features.offsets.to_numpy() - features.offsets[0].as_py()]
+        at, mask = pa.array(ends, pa.int32()), pa.array(used)
+        value = values.values.slice(values.offsets[0].as_py()).filter(mask)
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(at, pa.array(flat[used], pa.int32())), pa.ListArray.from_arrays(at, value)],
+            ["feature", "value"],
+        )
+
+    found = examples.select("toxic", only_kept("feature", "value").alias("x")).select("toxic", "x.*").toArrow()
+    found = found.combine_chunks()
+    features, values = found["feature"].combine_chunks(), found["value"].combine_chunks()
+    row = np.repeat(np.arange(len(found)), features.value_lengths().to_numpy())
+    feature, value = features.flatten().to_numpy().astype(np.int64), values.flatten().to_numpy().astype(float)
+    is_toxic = found["toxic"].to_numpy()
     weight = np.bincount(row, value**2, len(found)) if len(row) else np.zeros(len(found))
     severe = weight > np.median(weight[is_toxic])
     return fit_cumulative_link(row, feature, value, is_toxic.astype(int) + (is_toxic & severe))
