@@ -14,6 +14,7 @@ unsigned 16-bit numbers, and each higher bit as a packed bit plane.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ END_ID = 1
 #: Ids per shard, about; a document is never split.
 SHARD_IDS = 1 << 21
 #: Uses from which a pair of ids is frequent enough for a rule.
-LEAST_USES = 24
+LEAST_USES = 32
 _MARK = 0x31524150_4E454B54
 #: Word forms whose ids a task keeps at hand; further ones are encoded each time.
 _KNOWN_WORDS = 1 << 20
@@ -40,7 +41,7 @@ _KNOWN_WORDS = 1 << 20
 def compress(ids: np.ndarray, least_uses: int = LEAST_USES) -> tuple[np.ndarray, np.ndarray, int]:
     """The shortened sequence, the rules (a pair of symbols each), and the first rule's symbol.
 
-    Each pass replaces the pairs that occur at least half as often as the most frequent one,
+    Each pass replaces the pairs that occur at least a sixteenth as often as the most frequent one,
     from left to right, so that overlapping occurrences never clash.
     """
     first = next_symbol = int(ids.max(initial=0)) + 1
@@ -54,7 +55,7 @@ def compress(ids: np.ndarray, least_uses: int = LEAST_USES) -> tuple[np.ndarray,
         pairs, uses = np.unique(keys[at], return_counts=True)
         if not len(pairs) or uses.max() < least_uses:
             break
-        pairs = pairs[uses >= max(least_uses, uses.max() // 2)]
+        pairs = pairs[uses >= max(least_uses, uses.max() // 16)]
         rank = np.minimum(np.searchsorted(pairs, keys[at]), len(pairs) - 1)
         hit = pairs[rank] == keys[at]
         at, rank = at[hit], rank[hit]
@@ -143,9 +144,11 @@ class WordEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        self._bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
@@ -160,6 +163,10 @@ class WordEncoder:
             ids = self._word(core) + self._word(word[len(core) :])
         elif word.isascii() and not word.islower() and word.lower() != word:
             ids = self._word(word.lower())
+        elif _LETTERS.fullmatch(word):
+            # One lower-case run of letters: only the vocabulary's merges are left to apply.
+            spelled = word if word.isascii() else self._bytes.pre_tokenize_str(word)[0][0]
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(spelled)])
         else:
             ids = self._encode(word)
         if len(self._known) < _KNOWN_WORDS:
@@ -174,6 +181,7 @@ class WordEncoder:
         return b"".join([known(w) or self._word(w) for w in text.split()])
 
 
+_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 _WHOLE = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
 _encoders: dict[str, WordEncoder] = {}
 
