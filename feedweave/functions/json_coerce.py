@@ -46,11 +46,19 @@ def variant_path(dotted: str) -> str:
     return "$" + "".join(parts)
 
 
+_NUMBER = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|true|false)\s*$"
+
+
 def json_value(variant: Column, path: str) -> Column:
     """The variant at ``path``; SQL NULL when the path is missing, variant null for JSON null."""
     return F.variant_get(variant, variant_path(path), "variant")
 
 
+def _is_number(variant: Column, path: str) -> Column:
+    """Whether the value reads as a decimal number or boolean; casts alone also take ``12d`` or ``0x1p4``."""
+    return F.try_variant_get(variant, path, "string").rlike(_NUMBER)
+
+
 def json_number(variant: Column, path: str, spark_type: str) -> Column:
     """Coerce the value at ``path`` to ``INT`` or ``BIGINT``; unusable values give 0.
 
@@ -59,9 +67,10 @@ def json_number(variant: Column, path: str, spark_type: str) -> Column:
     range gives 0 rather than wrapping.
     """
     p = variant_path(path)
+    zero = F.lit(0).cast(spark_type)
     direct = F.try_variant_get(variant, p, spark_type)
     via_double = F.try_variant_get(variant, p, "double").try_cast(spark_type)
-    return F.coalesce(direct, via_double, F.lit(0).cast(spark_type))
+    return F.when(_is_number(variant, p), F.coalesce(direct, via_double, zero)).otherwise(zero)
 
 
 def json_int(variant: Column, path: str) -> Column:
@@ -75,7 +84,7 @@ def json_long(variant: Column, path: str) -> Column:
 def json_double(variant: Column, path: str) -> Column:
     """Coerce to DOUBLE keeping fractions and large values; unusable values give 0.0."""
     d = F.try_variant_get(variant, variant_path(path), "double")
-    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+    finite = _is_number(variant, variant_path(path)) & d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
     return F.when(finite, d).otherwise(F.lit(0.0))
 
 

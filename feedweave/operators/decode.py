@@ -33,7 +33,10 @@ from feedweave.feeds import KNOWN_TAGS
 from feedweave.functions.json_coerce import json_long
 
 OK, DROPPED, BAD = "ok", "dropped", "bad"
-REASONS = ("null_value", "not_object", "no_source", "no_timestamp", "no_data", "bad_payload")
+REASONS = ("null_value", "not_object", "no_source", "no_timestamp", "no_data", "bad_payload", "bad_time")
+
+#: Envelope times, in epoch milliseconds, whose UTC hour fits the integer ``YYYYMMDDHH``: years 1 to 2147.
+FIRST_TIME_MS, LAST_TIME_MS = -62135596800000, 5617123199999
 
 
 def _kind(v: Column) -> Column:
@@ -95,6 +98,7 @@ def classify(records: DataFrame) -> DataFrame:
         .when(F.col("_known") & ~F.col("_has_ts"), F.lit("no_timestamp"))
         .when(F.col("_known") & ~F.col("_has_data"), F.lit("no_data"))
         .when(F.col("_known") & bad_payload, F.lit("bad_payload"))
+        .when(F.col("_known") & ~F.col("_ts").between(FIRST_TIME_MS, LAST_TIME_MS), F.lit("bad_time"))
     )
     step = step.withColumn("reason", reason).withColumn(
         "outcome",

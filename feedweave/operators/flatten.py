@@ -101,14 +101,10 @@ def flatten_by_declared_columns(classified: DataFrame, table_columns: DataFrame,
     """Long-format flatten driven by a declared-columns table.
 
     One row per (ok record, declared column of its feed).  The declaration table is a
-    small catalog (a few rows per table); its size is checked before it is turned into
-    expressions, and the values are read with one native expression per declaration,
+    small catalog (a few rows per table) that is turned into expressions, and the values are read with one native expression per declaration,
     so the records are scanned once and never shuffled.
     """
     decls = declared_payload_columns(table_columns, namespace)
-    n = decls.count()
-    if n > 10_000:
-        raise ValueError(f"{n} declared columns; the declaration table is expected to be a small catalog")
     rows = decls.orderBy("table_name", "column_name").collect()
     ok = classified.where(F.col("outcome") == OK)
     entries = []

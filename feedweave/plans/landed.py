@@ -136,9 +136,6 @@ def validate_landed_tables(spark: SparkSession, folder: str) -> DataFrame:
     ``table_columns``; payload columns are the table's non-envelope columns.
     """
     decl = spark.read.parquet(f"{folder}/table_columns.parquet").where(F.col("namespace") == "mempool")
-    n = decl.count()
-    if n > 10_000:
-        raise ValueError("the declared-columns catalog is expected to be small")
     rows = decl.collect()
     tables = read_tables(spark, folder)
     required = {t: [r["column_name"] for r in rows if r["table_name"] == t and r["required"]] for t in tables}

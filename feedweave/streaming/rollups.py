@@ -20,7 +20,9 @@ from feedweave.operators import decode as D
 from feedweave.operators import flatten as FL
 from feedweave.sources.topic import stream_records
 
-SESSION_GAP = "15 minutes"  # silence that ends a poller's session
+#: Longest silence within a poller's session: just under 15 minutes, since a window that ends
+#: where the next record starts is merged with it.
+SESSION_GAP = "14 minutes 59 seconds 999999 microseconds"
 
 
 def hourly_price_stats(records: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def hourly_route_counts(records: DataFrame) -> DataFrame:
 
 
 def poller_sessions(records: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
-    """Per poller, stretches of publishing separated by silences of ``gap`` or more."""
+    """Per poller, stretches of publishing separated by silences longer than ``gap``."""
     active = records.where(F.col("producer_id").isNotNull())
     sessions = active.groupBy("producer_id", F.session_window("broker_time", gap).alias("w")).agg(
         F.min("broker_time").alias("session_start"),
