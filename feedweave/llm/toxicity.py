@@ -106,7 +106,7 @@ class SeverityModel:
 
 
 def fit_cumulative_link(
-    row: np.ndarray, feature: np.ndarray, value: np.ndarray, grades: np.ndarray, steps: int = 400, decay: float = 1e-4
+    row: np.ndarray, feature: np.ndarray, value: np.ndarray, grades: np.ndarray, steps: int = 1000, decay: float = 1e-4
 ) -> SeverityModel:
     """Fit weights and cut points by gradient steps scaled per coordinate (AdaGrad)."""
     names, feature = np.unique(feature, return_inverse=True)
@@ -121,10 +121,10 @@ def fit_cumulative_link(
         error = (1 / (1 + np.exp(cuts[None, :] - score[:, None])) - reached) / n
         slope = np.bincount(feature, error.sum(axis=1)[row] * value, len(names)) + decay * weights
         moved_w += slope**2
-        weights -= 0.1 * slope / np.sqrt(moved_w)
+        weights -= 0.5 * slope / np.sqrt(moved_w)
         slope = -error.sum(axis=0)
         moved_c += slope**2
-        cuts = np.sort(cuts - 0.1 * slope / np.sqrt(moved_c))
+        cuts = np.sort(cuts - 0.5 * slope / np.sqrt(moved_c))
     return SeverityModel(names, weights, cuts)
 
 
