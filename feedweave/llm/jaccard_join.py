@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from feedweave.llm.components import connected_components
 from feedweave.llm.storage import stored, tasks
-from feedweave.llm.words import mix, shingles, text_words
+from feedweave.llm.words import mix, shingles, slices, text_words
 
 #: Shingles of a region that one task joins, about 8 bytes each.
 REGION_SHINGLES = 4_000_000
@@ -34,8 +34,11 @@ PIVOTS = 8
 
 
 def _sets(texts: pa.Array, size: int) -> list[np.ndarray]:
-    values, offsets = shingles(*text_words(texts), size)
-    return [np.unique(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+    sets = []
+    for _, some in slices(texts):
+        values, offsets = shingles(*text_words(some), size)
+        sets += [np.unique(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+    return sets
 
 
 def _summary(text: Column, size: int) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweave.llm.storage import stored
-from feedweave.llm.words import mix, text_words, utf8
+from feedweave.llm.words import mix, slices, text_words, utf8
 
 BITS = 18
 GRAM = 5
@@ -32,6 +32,16 @@ LEAST_RATIO = 15.0
 
 def text_features(texts: pa.Array, kept: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, feature and value of every nonzero feature, or of the ``kept`` ones."""
+    rows, features, values = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+    for first, some in slices(texts):
+        row, feature, value = _slice_features(some, kept)
+        rows.append(row + first)
+        features.append(feature)
+        values.append(value)
+    return np.concatenate(rows), np.concatenate(features), np.concatenate(values)
+
+
+def _slice_features(texts: pa.Array, kept: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     words, word_at = text_words(texts)
     data, byte_at = utf8(texts)
     shift = np.uint64(64 - BITS)

@@ -7,6 +7,8 @@ per word.  Null texts count as empty.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -43,6 +45,17 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data + upper.astype(np.uint8) * np.uint8(32), offsets - offsets[0]
 
 
+def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Neighbouring texts of about ``_SLICE`` bytes together, each time with the first one's place."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + _SLICE, "right")))
+        yield start, texts.slice(start, stop - start)
+        start = stop
+
+
 def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the n + 1 offsets where each text's words begin."""
     data, offsets = utf8(texts)
