@@ -212,7 +212,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     nothing.  Rows without an id are left out; repeated rows are in the same component.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    described = stored(docs.select("doc_id", _summary(F.col("text"), size).alias("s")).select("doc_id", "s.*"), "sets")
+    described = stored(
+        docs.select("doc_id", _summary(F.col("text"), size).alias("s")).select(
+            "doc_id", "s.*", F.size("s.some").alias("n_some")
+        ),
+        "sets",
+    )
     points = described.where("n > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"))
     repeated = described.select("doc_id", "set_a", "set_b")
     first = described.join(points, ["set_a", "set_b", "doc_id"], "left_semi")
@@ -225,9 +230,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         .agg(F.count("*").alias("shared"))
     )
     possible = (
-        first.select("doc_id", "n", F.size("some").alias("some"))
+        first.select("doc_id", "n", "n_some")
         .join(shared, "doc_id", "left")
-        .where(F.col("some") - F.coalesce("shared", F.lit(0)) <= spare)
+        .where(F.col("n_some") - F.coalesce("shared", F.lit(0)) <= spare)
         .select("doc_id")
         .distinct()
     )
@@ -236,12 +241,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         .select(F.col("doc_id").alias("point"), _members(F.col("text"), size).alias("members")),
         "candidates",
     )
-    rarest = Window.partitionBy("point").orderBy("uses", "member")
+    of_point = Window.partitionBy("point")
+    # Members that no other point has are the rarest; they only move the others' ranks.
+    rank = F.col("n") - F.count("*").over(of_point) + F.row_number().over(of_point.orderBy("uses", "member"))
     keys = (
         candidates.select("point", F.size("members").alias("n"), F.explode("members").alias("member"))
         .withColumn("uses", F.count("*").over(Window.partitionBy("member")))
-        .withColumn("rank", F.row_number().over(rarest))
-        .where((F.col("rank") <= spare + 1) & (F.col("uses") > 1))
+        .where("uses > 1")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= spare + 1)
         .select("point", "member")
     )
     hub = F.min("point").over(Window.partitionBy("member"))
