@@ -78,13 +78,24 @@ def to_union_layout(rows: DataFrame, table_name: str) -> DataFrame:
     return rows.select(*cols, *extra)
 
 
-def flatten_all(classified: DataFrame, feeds: tuple[FeedSpec, ...] = FEEDS) -> DataFrame:
-    """All feeds' rows in the shared layout, tagged with their table name."""
-    parts = [to_union_layout(flatten_feed(classified, f), f.table) for f in feeds]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def shared_columns() -> list[Column]:
+    """The shared columns of a classified record's row, required ones enforced; all NULL unless it is ok."""
+    is_ok = F.col("outcome") == OK
+    time = epoch_ms_to_timestamp(F.when(is_ok, F.col("timestamp_ms")))
+    tables = [F.when(F.col("source") == f.tag, F.lit(f.table)) for f in FEEDS]
+    values = {"table_name": F.coalesce(*tables), "source": F.col("source"), "event_time": time, "event_hour": hour_key(time)}
+    for name, t in COMMON_COLUMNS:
+        needed = F.raise_error(F.lit(f"{name} is required")).cast(t)
+        values[name] = F.coalesce(values[name].cast(t), needed)
+    for feed in FEEDS:
+        for c in feed.columns:
+            values[c.name] = F.when(F.col("source") == feed.tag, coerce(F.col("payload_json"), c).cast(c.data_type))
+    return [F.when(is_ok, values[name]).alias(name) for name, _ in UNION_COLUMNS]
+
+
+def flatten_all(classified: DataFrame) -> DataFrame:
+    """All feeds' rows in the shared layout, tagged with their table name, in one pass over the records."""
+    return classified.where(F.col("outcome") == OK).select(*shared_columns())
 
 
 def declared_payload_columns(table_columns: DataFrame, namespace: str = "mempool") -> DataFrame:

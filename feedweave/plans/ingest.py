@@ -7,15 +7,14 @@ Every job that writes works in a new folder under the shared root (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedweave.feeds import FEEDS
+from feedweave.feeds import FEEDS, NAMESPACE
 from feedweave.operators import flatten as FL
 from feedweave.operators import republish as RP
 from feedweave.session import new_work_dir
-from feedweave.sources.tables import TABLE_NAMES, TableStore, read_table, read_tables
+from feedweave.sources.tables import TABLE_NAMES, TableStore, declared_schemas, read_table, read_tables
 from feedweave.sources.topic import read_topic, unique_records
-from feedweave.streaming.ingest import batch_ingest, read_union, run_ingest_to_end
+from feedweave.streaming.ingest import batch_ingest, read_union, run_ingest_to_end, stream_identity
 
 TOPIC_TABLE = "feed_messages"
 
@@ -24,45 +23,39 @@ def topic_path(folder: str) -> str:
     return f"{folder}/{TOPIC_TABLE}.parquet"
 
 
-def new_store(spark: SparkSession, purpose: str, namespace: str | None = None) -> TableStore:
-    return TableStore(spark, new_work_dir(spark, purpose), namespace)
-
-
-def mempool_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the topic into the three tables (quarantine on) and return the tables' rows."""
+def mempool_stream_ingest(spark: SparkSession, folder: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Stream the topic into the namespace's tables (quarantine on) and return the rows that this run appended."""
     work = new_work_dir(spark, "stream-ingest")
-    store = TableStore(spark, f"{work}/tables", None)
-    run_ingest_to_end(spark, topic_path(folder), store, f"{work}/checkpoint", quarantine=True)
-    return read_union(store)
-
-
-def mempool_batch_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill the three tables from the whole topic dump in one batch; returns their rows."""
-    store = new_store(spark, "backfill")
-    batch_ingest(store, unique_records(read_topic(spark, topic_path(folder))))
-    return read_union(store)
+    store, checkpoint = TableStore(spark, f"{work}/tables", namespace), f"{work}/checkpoint"
+    run_ingest_to_end(spark, topic_path(folder), store, checkpoint, quarantine=True)
+    return read_union(store, stream_identity(spark, checkpoint))
 
 
-def seed_store(store: TableStore, folder: str) -> None:
-    """Load existing landed tables from ``folder`` into ``store`` as they are."""
-    store.provision()
-    for name, df in read_tables(store.spark, folder).items():
-        store.append(name, df)
+def mempool_batch_backfill(spark: SparkSession, folder: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Append the whole topic dump to the namespace's tables in one batch; returns the rows that this run appended."""
+    store = TableStore(spark, new_work_dir(spark, "backfill"), namespace)
+    return read_union(store, batch_ingest(store, unique_records(read_topic(spark, topic_path(folder)))))
 
 
 def append_to_landed_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Existing landed history plus a backfill of the topic, appended without touching old rows."""
-    store = new_store(spark, "append")
-    seed_store(store, folder)
-    batch_ingest(store, unique_records(read_topic(spark, topic_path(folder))))
-    return read_union(store)
+    """Landed history plus a backfill of the topic; the history is read where it lies and stays as it is."""
+    history = [FL.to_union_layout(rows, name) for name, rows in read_tables(spark, folder).items()]
+    out = mempool_batch_backfill(spark, folder)
+    for rows in history:
+        out = out.unionByName(rows)
+    return out
 
 
 def dedupe_landed_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Rewrite each landed table without exact repeated rows, swapping contents atomically."""
-    store = new_store(spark, "dedupe")
-    seed_store(store, folder)
+    """Rewrite each landed table without exact repeated rows, swapping contents atomically.
+
+    The folder's tables are registered in a namespace of this run, which then serves the
+    rewritten rows; the folder's own files stay as they are.
+    """
+    work = new_work_dir(spark, "dedupe")
+    store = TableStore(spark, work, work.rpartition("/")[2].replace("-", "_"))
     for t in TABLE_NAMES:
+        store.adopt(t, f"{folder}/{t}.parquet")
         store.replace(t, store.read(t).distinct())
     return read_union(store)
 
@@ -82,23 +75,19 @@ def partitioned_rewrite_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def provision_mempool_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the mempool namespace and its three tables from the declared columns, if absent.
+def provision_mempool_tables(spark: SparkSession, folder: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Create the namespace and its tables from the columns declared for them, where absent.
 
-    Returns the columns of the three tables as they stand in the catalog, with the
-    declared position, type and required flag.
+    Returns the columns of these tables as they stand in the catalog: position, name, type
+    and whether they are required.
     """
-    decl = spark.read.parquet(f"{folder}/table_columns.parquet").where(F.col("namespace") == "mempool")
-    store = TableStore(spark, new_work_dir(spark, "provision"), "mempool")
-    store.provision(TABLE_NAMES)
-    rows = []
-    for t in TABLE_NAMES:
-        for pos, c in enumerate(spark.table(f"mempool.{t}").schema.fields, start=1):
-            rows.append((t, pos, c.name))
-    present = spark.createDataFrame(rows, "table_name string, field_id int, column_name string")
-    return present.join(
-        decl.select("table_name", "column_name", "data_type", "required"), ["table_name", "column_name"], "left"
-    ).select("table_name", "field_id", "column_name", "data_type", "required")
+    schemas = declared_schemas(spark.read.parquet(f"{folder}/table_columns.parquet"), NAMESPACE)
+    store = TableStore(spark, new_work_dir(spark, "provision"), namespace, schemas)
+    store.provision(tuple(schemas))
+    columns = [c for t in schemas for c in store.columns(t)]
+    return spark.createDataFrame(
+        columns, "table_name string, field_id int, column_name string, data_type string, required boolean"
+    )
 
 
 def republish_landed_rows(spark: SparkSession, folder: str) -> DataFrame:

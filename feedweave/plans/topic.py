@@ -148,11 +148,4 @@ def payload_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def conformed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The three feeds' rows in their tables' column order and types, required columns enforced."""
-    from feedweave.feeds import FEEDS
-
-    cls = classified(spark, folder, VALUE)
-    parts = [FL.to_union_layout(FL.conform_to_schema(FL.flatten_feed(cls, f), f), f.table) for f in FEEDS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return FL.flatten_all(classified(spark, folder, VALUE))

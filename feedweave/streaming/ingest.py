@@ -1,13 +1,13 @@
 """The stream ingest: topic -> decode once -> route -> flatten -> three tables.
 
-Each micro-batch (``foreachBatch``) is decoded once and persisted, then every
-feed's rows are conformed to the table schema (required columns enforced) and
-written as that batch's commit of the table; bad records go to the quarantine
-table, or stop the stream in strict mode.  A commit is named after the stream's
-identity and the batch id, and writing it again replaces it, so a batch retried
-after a failure - even one that stopped between two table writes - leaves one
+Each micro-batch (``foreachBatch``) is decoded and written in one pass: every feed's
+rows in their table's columns (required columns enforced), bad records for the
+quarantine table.  Only when all of it is stored do the tables take it in, as that
+batch's commit; in strict mode a bad record stops the stream before that.  A commit is
+named after the stream's identity and the batch id, and a table takes it in once, so a
+batch retried after a failure - even one that stopped between two tables - leaves one
 copy.  The identity is stored next to the checkpoint: a restart reuses it, a new
-checkpoint gets a new one and never overwrites earlier streams' rows.
+checkpoint gets a new one, so streams never mix up their commits.
 """
 
 from __future__ import annotations
@@ -15,18 +15,19 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.feeds import FEEDS
 from feedweave.operators import decode as D
 from feedweave.operators import flatten as FL
-from feedweave.sources.tables import QUARANTINE_TABLE, TableStore
+from feedweave.sources.tables import QUARANTINE_SCHEMA, QUARANTINE_TABLE, TableStore
 from feedweave.sources.topic import stream_records
 
 _IDENTITY_DIR = "feedweave-stream-identity"
 DEFAULT_FILES_PER_BATCH = 256  # bounds each micro-batch of a file topic, also when draining with availableNow
+#: Neighbouring offsets of a topic partition whose rows go to the same file of a table.
+OFFSETS_PER_FILE = 100_000
 
 
 class UndecodableRecord(RuntimeError):
@@ -48,6 +49,22 @@ def stream_identity(spark: SparkSession, checkpoint: str) -> str:
     return spark.read.text(path).collect()[0][0].strip()
 
 
+def landing_rows(records: DataFrame) -> DataFrame:
+    """Rows for the tables and the quarantine, told apart by ``table_name``, in one pass over ``records``."""
+    is_bad = F.col("outcome") == D.BAD
+    table, *columns = FL.shared_columns()
+    kept = [F.when(is_bad, F.col(f.name)).alias(f.name) for f in QUARANTINE_SCHEMA.fields]
+    rows = D.classify(records).where(F.col("outcome").isin(D.OK, D.BAD))
+    rows = rows.select(
+        F.when(is_bad, F.lit(QUARANTINE_TABLE)).otherwise(table).alias("table_name"),
+        *columns,
+        *kept,
+        F.floor(F.col("msg_offset") / OFFSETS_PER_FILE).alias("offsets"),
+    )
+    # Few files for a small batch, many tasks for a large one.
+    return rows.repartition("table_name", "offsets").drop("offsets")
+
+
 def write_ingest_batch(
     store: TableStore,
     records: DataFrame,
@@ -55,56 +72,20 @@ def write_ingest_batch(
     quarantine: bool = True,
     on_table_written: Callable[[str, str], None] | None = None,
 ) -> None:
-    """Decode ``records`` once and write every feed's rows plus the quarantine as commit ``commit_id``.
+    """Decode ``records`` once and land every feed's rows plus the quarantine as commit ``commit_id``.
 
-    Strict mode (``quarantine=False``) raises :class:`UndecodableRecord` before
-    anything is written when the batch holds a bad record.  ``on_table_written`` is
-    called after each table write with ``(table, commit_id)`` (metrics, tracing).
+    Strict mode (``quarantine=False``) raises :class:`UndecodableRecord` before any table
+    takes in a row when the batch holds a bad record.  ``on_table_written`` is called after
+    each table with ``(table, commit_id)`` (metrics, tracing).
     """
-    # Keep only what the writes below read: flattening needs the parsed payload, the
-    # quarantine needs the raw record, and only for bad records.
-    is_bad = F.col("outcome") == D.BAD
-    classified = (
-        D.classify(records)
-        .select(
-            "msg_partition",
-            "msg_offset",
-            F.when(is_bad, F.col("msg_key")).alias("msg_key"),
-            F.when(is_bad, F.col("msg_value")).alias("msg_value"),
-            "broker_time",
-            "outcome",
-            "reason",
-            "source",
-            "timestamp_ms",
-            "payload_json",
+    staging = store.stage(landing_rows(records))
+    bad = None if quarantine else store.staged(staging, QUARANTINE_TABLE)
+    if bad is not None:
+        r = bad.orderBy("msg_partition", "msg_offset").first()
+        raise UndecodableRecord(
+            f"undecodable record at partition {r['msg_partition']} offset {r['msg_offset']}: {r['reason']}"
         )
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        if not quarantine:
-            first_bad = (
-                classified.where(F.col("outcome") == D.BAD)
-                .select("msg_partition", "msg_offset", "reason")
-                .orderBy("msg_partition", "msg_offset")
-                .limit(1)
-                .collect()
-            )
-            if first_bad:
-                r = first_bad[0]
-                raise UndecodableRecord(
-                    f"undecodable record at partition {r['msg_partition']} offset {r['msg_offset']}: {r['reason']}"
-                )
-        for feed in FEEDS:
-            rows = FL.conform_to_schema(FL.flatten_feed(classified, feed), feed)
-            store.write_commit(feed.table, rows, commit_id)
-            if on_table_written:
-                on_table_written(feed.table, commit_id)
-        if quarantine:
-            store.write_commit(QUARANTINE_TABLE, D.quarantine(classified), commit_id)
-            if on_table_written:
-                on_table_written(QUARANTINE_TABLE, commit_id)
-    finally:
-        classified.unpersist()
+    store.publish(staging, commit_id, on_table_written)
 
 
 def start_ingest(
@@ -173,9 +154,12 @@ def batch_ingest(store: TableStore, records: DataFrame, quarantine: bool = True,
     return commit_id
 
 
-def read_union(store: TableStore) -> DataFrame:
-    """The three tables in the shared layout, tagged with their table name."""
-    parts = [FL.to_union_layout(store.read(f.table), f.table) for f in FEEDS]
+def read_union(store: TableStore, commits: str = "") -> DataFrame:
+    """The three tables in the shared layout, tagged with their table name.
+
+    ``commits`` narrows them to commits whose id begins so: those of one stream or backfill.
+    """
+    parts = [FL.to_union_layout(store.read(f.table, commits), f.table) for f in FEEDS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

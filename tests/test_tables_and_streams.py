@@ -30,6 +30,65 @@ def test_provision_twice_keeps_data(spark, scratch):
     assert [f.name for f in spark.table("mempool_test_provision.mempool_price").schema.fields] == ["source", "event_time", "event_hour", "usd_price"]
 
 
+def _prices(spark, *prices):
+    rows = spark.createDataFrame([(p,) for p in prices], "usd_price int")
+    return rows.selectExpr("'price' as source", "timestamp_ntz'2024-01-01 00:00:00' as event_time", "2024010100 as event_hour", "usd_price")
+
+
+def test_rows_appended_after_a_swap_reach_every_reader(spark, scratch):
+    first = TableStore(spark, os.path.join(scratch, "a"), "swap_test")
+    first.provision()
+    first.append("mempool_price", _prices(spark, 1, 1, 2))
+    first.replace("mempool_price", first.read("mempool_price").distinct())
+    second = TableStore(spark, os.path.join(scratch, "b"), "swap_test")
+    assert second.provision() == []
+    second.append("mempool_price", _prices(spark, 3))
+    third = TableStore(spark, os.path.join(scratch, "c"), "swap_test")
+    for rows in (third.read("mempool_price"), first.read("mempool_price"), spark.sql("SELECT * FROM swap_test.mempool_price")):
+        assert sorted(r["usd_price"] for r in rows.collect()) == [1, 2, 3]
+
+
+def test_a_commit_is_seen_whole_or_not_at_all(spark, scratch):
+    store = TableStore(spark, scratch, "commit_test")
+    store.provision()
+    staging = store.stage(_prices(spark, 1, 2).withColumn("table_name", F.lit("mempool_price")))
+    assert store.read("mempool_price").count() == 0
+    store.publish(staging, "s-1")
+    assert store.read("mempool_price").count() == 2
+    store.publish(store.stage(_prices(spark, 1, 2).withColumn("table_name", F.lit("mempool_price"))), "s-1")
+    assert store.read("mempool_price").count() == 2
+
+
+def test_tables_follow_their_declared_columns(spark, scratch):
+    columns = [
+        ("mempool_price", "mempool", 1, "source", "STRING", True),
+        ("mempool_price", "mempool", 2, "usd_price", "DOUBLE", False),
+        ("other", "elsewhere", 1, "x", "INT", True),
+    ]
+    names = "table_name string, namespace string, field_id int, column_name string, data_type string, required boolean"
+    spark.createDataFrame(columns + columns[:1], names).write.parquet(f"{scratch}/table_columns.parquet")
+    for _ in range(2):
+        got = ingest.provision_mempool_tables(spark, scratch, "declared_test").collect()
+        assert sorted(map(tuple, got)) == [
+            ("mempool_price", 1, "source", "STRING", True), ("mempool_price", 2, "usd_price", "DOUBLE", False)
+        ]
+    assert spark.table("declared_test.mempool_price").dtypes == [("source", "string"), ("usd_price", "double")]
+
+
+def test_ingest_fills_the_named_tables_with_few_files(spark, sf0001):
+    for job in (ingest.mempool_stream_ingest, ingest.mempool_batch_backfill):
+        namespace = f"{job.__name__}_test"
+        returned = job(spark, sf0001, namespace)
+        for table in TABLE_NAMES + ("mempool_quarantine",):
+            rows = spark.table(f"{namespace}.{table}")
+            assert rows.count() > 0 and len(rows.inputFiles()) == 1
+            if table in TABLE_NAMES:
+                assert rows.count() == returned.where(F.col("table_name") == table).count()
+        again = job(spark, sf0001, namespace)
+        assert again.exceptAll(returned).count() == 0 and returned.exceptAll(again).count() == 0
+        assert spark.table(f"{namespace}.mempool_fee").count() == 2 * again.where("table_name = 'mempool_fee'").count()
+
+
 def test_replayed_commit_leaves_one_copy(spark, sf0001, scratch):
     store = TableStore(spark, os.path.join(scratch, "r"), None)
     recs = unique_records(read_topic(spark, f"{sf0001}/feed_messages.parquet"))
