@@ -6,7 +6,9 @@ any order, so a passage whose sentences were moved around is found too.
 
 Documents and items first meet on shared seeds, hashes of ``TILE_WORDS`` words in a row.  Items
 publish only their rarest seeds: so many of an item's seeds must be shared for it to be covered
-that a leaked one always shares one of these.
+that a leaked one always shares one of these.  A bitmap of fixed size, set where published seeds
+fall, tells most other documents apart while they are read, so neither their seeds nor their
+texts are shuffled.
 """
 
 from __future__ import annotations
@@ -19,12 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedweave.llm.words import shingles, text_words
+from feedweave.llm.storage import stored
+from feedweave.llm.words import shingles, slices, text_words
 
 #: Words in the shortest tile.
 TILE_WORDS = 5
 #: Share of an item's words that tiles must cover.
 LEAST_COVERAGE = 0.8
+#: The bitmap of published seeds has two to this power bits, whatever the benchmark's size.
+BITMAP_BITS = 26
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -34,6 +39,49 @@ def seeds(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
 
 
+def seed_bitmap(published: DataFrame) -> np.ndarray:
+    """Bytes of a bitmap in which both places of every ``seed`` are set."""
+    places = F.array(*[_place(F.col("seed"), k) + 1 for k in range(2)])
+    parts = (
+        published.select(F.explode(places).alias("place"))
+        .groupBy(F.bitmap_bucket_number("place").alias("part"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+        .collect()
+    )
+    bitmap = np.zeros(1 << (BITMAP_BITS - 3), np.uint8)
+    for r in parts:
+        start = (r["part"] - 1) * len(r["bits"])
+        bitmap[start : start + len(r["bits"])] = np.frombuffer(r["bits"], np.uint8)
+    return bitmap
+
+
+def _place(seed: Column, k: int) -> Column:
+    return F.shiftrightunsigned(seed, k * BITMAP_BITS).bitwiseAND((1 << BITMAP_BITS) - 1)
+
+
+def _published_seeds(text: Column, bitmap: np.ndarray) -> Column:
+    """A text's different seeds for which both places in the bitmap are set."""
+
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def found(texts: pa.Array) -> pa.Array:
+        kept, counts = [np.empty(0, np.uint64)], []
+        for _, some in slices(texts):
+            values, offsets = shingles(*text_words(some), TILE_WORDS)
+            hit = np.ones(len(values), bool)
+            for k in range(2):
+                place = (values >> np.uint64(k * BITMAP_BITS)) & np.uint64((1 << BITMAP_BITS) - 1)
+                hit &= (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            at = np.flatnonzero(hit)
+            edges = np.searchsorted(at, offsets)
+            for a, b in zip(edges[:-1], edges[1:]):
+                kept.append(np.unique(values[at[a:b]]))
+                counts.append(len(kept[-1]))
+        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(kept).view(np.int64)))
+
+    return found(text)
+
+
 def covered_words(document: np.ndarray, item: np.ndarray, shortest: int = TILE_WORDS) -> int:
     """Words of ``item`` that tiles of at least ``shortest`` words cover; both are word hashes.
 
@@ -114,14 +162,20 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COV
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    published = stored(_rarest_seeds(items, least), "benchmark-seeds")
+    possible = stored(
+        texts.withColumn("seeds", _published_seeds(F.col("text"), seed_bitmap(published))).where(F.size("seeds") > 0),
+        "possible-leaks",
+    )
     pairs = (
-        texts.select("doc_id", F.explode(seeds("text")).alias("seed"))
-        .join(_rarest_seeds(items, least), "seed")
+        possible.select("doc_id", F.explode("seeds").alias("seed"))
+        .join(published, "seed")
         .select("doc_id", "item_id")
         .distinct()
     )
     return (
-        texts.join(pairs, "doc_id")
+        possible.select("doc_id", "text")
+        .join(pairs, "doc_id")
         .join(items.withColumnRenamed("text", "item_text"), "item_id")
         .select("doc_id", "item_id", _coverage(F.col("text"), F.col("item_text")).alias("coverage"))
         .where(F.col("coverage") >= least)
