@@ -78,7 +78,8 @@ def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         j = max(i + 1, int(np.searchsorted(ends, first + _SLICE, "right")))
         n = int(ends[j - 1] - first)
         if n > len(powers):
-            powers, inverses = _powers(_BASE, max(n, _SLICE)), _powers(_BASE_INVERSE, max(n, _SLICE))
+            longest = max(n, min(len(data), _SLICE))
+            powers, inverses = _powers(_BASE, longest), _powers(_BASE_INVERSE, longest)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((data[first : first + n].astype(np.uint64) + np.uint64(1)) * powers[:n], out=sums[1:])
         s, e = starts[i:j] - first, ends[i:j] - first
