@@ -173,7 +173,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     types = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("n_chars", pa.int64())])
     return (
         in_parts(keyed, "place")
-        .repartition(tasks(pages), PART)
+        .repartitionById(tasks(pages), F.col(PART))
         .sortWithinPartitions(PART, GUEST, "place")
         .mapInArrow(extract, "page_id long, url string, text string, n_chars long")
     )
