@@ -5,8 +5,11 @@ whose path is nearest.  Text lines of both are aligned by their longest common s
 lines that both have belong to the site's frame, not to the page, and are deleted.
 
 Where a page marks its article, lines inside it are the page's own even if a neighbour quotes
-the same passage, and lines outside it are frame even if they change from page to page.  So
-there the comparison has nothing left to decide; it decides on pages without such marks.
+the same passage, and lines outside it are frame even if they change from page to page.  The
+comparison decides on pages without such marks.
+
+Classes such as ``share`` or ``sidebar`` also stand on wrappers of the text itself.  They are a
+hint only: a line below one goes if the neighbour has it too, wherever it stands there.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import groupby, takewhile
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,10 +30,12 @@ from feedweave.llm.storage import tasks
 
 #: Elements that never hold main text.
 FRAME = frozenset(
-    "nav header footer aside form script style noscript template iframe object svg math button select textarea "
+    "nav header footer aside script style noscript template iframe object svg math button select textarea "
     "dialog menu title".split()
 )
-#: Words in an element's class, id or role that say the same.
+#: Those of them that a browser shows as part of the page, and that may hold an article by mistake.
+_SHOWN = frozenset("nav header footer aside dialog menu".split())
+#: Words in the class, id or role of a block that hint at the same, as a form does.
 FRAME_NAMES = frozenset(
     "ad ads advert advertisement adverts sponsored promo banner cookie cookies consent notice notices popup modal "
     "nav navbar navigation menu breadcrumb breadcrumbs header footer sidebar aside widget related share social "
@@ -43,19 +49,36 @@ _INLINE = frozenset(
 )
 
 
+class Line(NamedTuple):
+    """A text block, whether it is in an article, and whether a name hints that it is frame."""
+
+    text: str
+    article: bool = False
+    hinted: bool = False
+
+
+class _Open(NamedTuple):
+    """An open element, and what holds for the text in it; ``frame`` names the element that hides it."""
+
+    tag: str = ""
+    frame: str = ""
+    article: bool = False
+    hinted: bool = False
+
+
 class _Lines(HTMLParser):
-    """Collects a page's text blocks, each with whether it stands inside an article."""
+    """Collects a page's text blocks outside frame elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
-        self._open: list[tuple[str, bool, bool]] = []
+        self.lines: list[Line] = []
+        self._open: list[_Open] = [_Open()]
         self._block: list[str] = []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._block).split())
         if text:
-            self.lines.append((text, bool(self._open and self._open[-1][2])))
+            self.lines.append(Line(text, self._open[-1].article, self._open[-1].hinted))
         self._block = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -63,31 +86,34 @@ class _Lines(HTMLParser):
             self._end_block()
         if tag in _VOID:
             return
-        frame, article = self._open[-1][1:] if self._open else (False, False)
-        names = re.split(r"[\s_-]+", " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role")))
-        page = tag in ("html", "body")
-        frame = frame or tag in FRAME or (not page and not FRAME_NAMES.isdisjoint(names))
-        if frame and self._block and not (self._open and self._open[-1][1]):
-            self._end_block()
-        self._open.append((tag, frame, article or tag in ARTICLE))
+        _, frame, article, hinted = self._open[-1]
+        if tag in ARTICLE and (not frame or frame in _SHOWN):
+            # Inside a frame element it may be a teaser, so there the neighbour has to decide.
+            article, hinted, frame = not frame, bool(frame), ""
+        elif tag in FRAME:
+            frame = tag if not frame or frame in _SHOWN else frame
+        elif tag not in _INLINE and tag not in ("html", "body"):
+            names = re.split(r"[\s_-]+", " ".join(v.lower() for k, v in attrs if v and k in ("class", "id", "role")))
+            hinted = hinted or tag == "form" or not FRAME_NAMES.isdisjoint(names)
+        self._open.append(_Open(tag, frame, article, hinted))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
             self._end_block()
-        for i in range(len(self._open) - 1, -1, -1):
-            if self._open[i][0] == tag:
+        for i in range(len(self._open) - 1, 0, -1):
+            if self._open[i].tag == tag:
                 del self._open[i:]
                 return
-            if tag in _INLINE and self._open[i][0] not in _INLINE:
+            if tag in _INLINE and self._open[i].tag not in _INLINE:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self._open and self._open[-1][1]):
+        if not self._open[-1].frame:
             self._block.append(data)
 
 
-def page_lines(html: str | None) -> list[tuple[str, bool]]:
-    """Text blocks outside the page's marked frame, in order, and whether each is in an article."""
+def page_lines(html: str | None) -> list[Line]:
+    """Text blocks outside the page's frame elements, in order."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
@@ -118,15 +144,22 @@ def common_lines(one: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
-    """A page's own lines, given those of its nearest neighbour if it has one."""
-    if any(inside for _, inside in lines):
-        return "\n".join(text for text, inside in lines if inside)
-    texts = [text for text, _ in lines]
-    shared = common_lines(texts, [text for text, _ in neighbour]) if neighbour else set()
-    if len(shared) == len(texts):
-        shared = set()
-    return "\n".join(text for i, text in enumerate(texts) if i not in shared)
+def main_text(lines: list[Line], neighbour: list[Line] | None) -> str:
+    """A page's own lines, given those of its nearest neighbour if it has one.
+
+    If the neighbour has every line, or if every line is hinted at, that tells nothing.
+    """
+    marked = [line for line in lines if line.article]
+    own = marked or lines
+    there = [line.text for line in neighbour or ()]
+    known = set(there)
+    shared: set[int] = set()
+    if not all(line.text in known for line in own):
+        if not marked:
+            shared = common_lines([line.text for line in own], there)
+        if not all(line.hinted for line in own):
+            shared |= {i for i, line in enumerate(own) if line.hinted and line.text in known}
+    return "\n".join(line.text for i, line in enumerate(own) if i not in shared)
 
 
 def _nearness(one: str, other: str) -> int:
