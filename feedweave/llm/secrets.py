@@ -4,6 +4,10 @@ Patterns find assigned credentials, access keys and long hex strings.  On top of
 value that stands where a credential would is rated by the least number of guesses that finds
 it: the cheapest way to split it into common words, dates, repeats, keyboard walks and
 characters tried one by one.  Placeholders such as ``password123`` are cheap; keys are not.
+
+Which words are common is counted over all documents, so ``password: required`` is no secret
+where people write "required".  Values of credentials are left out of the count, and so are words
+of a single document: a password does not become a common word by being copied with its text.
 """
 
 from __future__ import annotations
@@ -11,11 +15,15 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweave.llm.storage import stored
+
 #: Kinds of spans in the order in which they are listed at equal starts.
 KINDS = ("assign", "access", "hex", "guess")
 _ASSIGN = re.compile(
@@ -31,13 +39,19 @@ _CONTEXT = re.compile(
 )
 #: Guesses, as a power of two, from which a value counts as a secret: about 10 billion.
 HARD_TO_GUESS = 33.0
-#: Frequent passwords and words in them, the most frequent first.
+#: How many of the documents' most frequent words count as common, at most.
+WORDS_KEPT = 100_000
+#: Letters in the longest word that is counted; longer runs are texts without spaces.
+_LONGEST = 40
+#: Frequent passwords and words in them, the most frequent first, then what forms and programs put in their place.
 COMMON_WORDS = (
     "password 123456 qwerty admin letmein welcome secret changeme example test user login master hello monkey "
     "dragon love sunshine princess football baseball shadow superman iloveyou trustno1 abc123 default guest root "
     "pass token key api access private public null none true false your here placeholder sample demo dummy "
-    "redacted hidden insert replace change my the and for with this that from value string"
+    "redacted hidden insert replace change my the and for with this that from value string "
+    "required optional undefined unknown empty invalid missing disabled enabled expired"
 ).split()
+_WORD = re.compile(r"[^\W_]+")
 _KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)[01]\d\1[0-3]\d)?|[0-3]?\d([-/.])[01]?\d\2(?:19|20)?\d\d")
 _REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
@@ -68,7 +82,24 @@ def _walks(value: str) -> list[tuple[int, int]]:
     return out
 
 
-def guess_bits(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS)) -> float:
+def word_ranks(words: Iterable[str] = ()) -> dict[str, int]:
+    """Rank of each word, given the most frequent first, and of ``COMMON_WORDS``, from 2 on.
+
+    Beginnings of words that are no words have rank 0, so a search knows when to stop.
+    """
+    ranks: dict[str, int] = {}
+    for listed in (COMMON_WORDS, words):
+        for rank, word in enumerate(listed, 2):
+            ranks[word] = min(ranks.get(word) or rank, rank)
+            for end in range(1, len(word)):
+                ranks.setdefault(word[:end], 0)
+    return ranks
+
+
+_RANKS = word_ranks()
+
+
+def guess_bits(value: str, ranks: dict[str, int] = _RANKS) -> float:
     """Base-2 logarithm of the least number of guesses that finds ``value``.
 
     ``best[i]`` is the least cost of the first ``i`` characters; each known segment that ends
@@ -81,13 +112,15 @@ def guess_bits(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS)) -> floa
     def add(start: int, end: int, bits: float) -> None:
         segments.setdefault(end, []).append((start, bits))
 
-    for rank, word in enumerate(words, 2):
-        for text, extra in ((lower, 0.0), (plain, 2.0)):
-            at = text.find(word)
-            while at >= 0:
-                mixed = 0.0 if value[at : at + len(word)].islower() else 2.0
-                add(at, at + len(word), math.log2(rank) + extra + mixed)
-                at = text.find(word, at + 1)
+    for text, extra in {plain: 2.0, lower: 0.0}.items():
+        for start in range(len(text)):
+            for end in range(start + 1, len(text) + 1):
+                rank = ranks.get(text[start:end])
+                if rank is None:
+                    break
+                if rank:
+                    mixed = 0.0 if value[start:end].islower() else 2.0
+                    add(start, end, math.log2(rank) + extra + mixed)
     for m in _DATE.finditer(value):
         add(m.start(), m.end(), math.log2(120) if m.end() - m.start() == 4 else math.log2(120 * 365))
     for m in _REPEAT.finditer(value):
@@ -103,14 +136,14 @@ def guess_bits(value: str, words: tuple[str, ...] = tuple(COMMON_WORDS)) -> floa
     return best[-1]
 
 
-def find_secrets(text: str | None) -> list[tuple[int, int, str]]:
+def find_secrets(text: str | None, ranks: dict[str, int] = _RANKS) -> list[tuple[int, int, str]]:
     """All spans as (start, end, kind), ends exclusive, in code points; a null text has none."""
     text = text or ""
     found = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text)]
     found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
     for m in _CONTEXT.finditer(text):
-        if guess_bits(m[m.lastindex]) >= HARD_TO_GUESS:
+        if guess_bits(m[m.lastindex], ranks) >= HARD_TO_GUESS:
             found.append((*m.span(m.lastindex), "guess"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
@@ -119,14 +152,48 @@ def _listed(spans: list[tuple[int, int, str]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
 
-def secrets_of(text: Column) -> Column:
+def _words(text: str) -> set[str]:
+    """Different words of a text, without credentials."""
+    return {w for w in _WORD.findall(_CONTEXT.sub(" ", text).lower()) if 2 <= len(w) <= _LONGEST and w.isalpha()}
+
+
+def common_words(docs: DataFrame) -> list[str]:
+    """Words by the number of documents that use them, the most frequent first, ``WORDS_KEPT`` at most.
+
+    Words as frequent as the first one beyond that number are left out as well.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                found.update(_words(text.as_py()))
+                if len(found) > 1 << 18:
+                    yield pa.RecordBatch.from_arrays([pa.array(found.keys()), pa.array(found.values())], ["word", "n"])
+                    found.clear()
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys()), pa.array(found.values())], ["word", "n"])
+
+    counts = docs.where(F.col("text").isNotNull()).select("text").mapInArrow(count, "word string, n long")
+    counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "words")
+    kept, least = 0, None
+    for n, words in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        kept += words
+        if kept > WORDS_KEPT:
+            break
+        least = n
+    rows = counts.where(F.col("n") >= least).collect() if least else []
+    return [r.word for r in sorted(rows, key=lambda r: (-r.n, r.word))]
+
+
+def secrets_of(text: Column, ranks: dict[str, int] = _RANKS) -> Column:
     """Struct of counts per pattern, a digest of the patterns' spans, and all ``spans`` as text."""
 
     @F.arrow_udf("struct<n_assign: long, n_access: long, n_hex: long, base_sha256: string, spans: string, n_guess: long>")
     def scan(texts: pa.Array) -> pa.Array:
         rows = []
         for value in texts:
-            spans = find_secrets(value.as_py())
+            spans = find_secrets(value.as_py(), ranks)
             kinds = [s[2] for s in spans]
             base = _listed([s for s in spans if s[2] != "guess"])
             rows.append({
@@ -143,5 +210,6 @@ def secrets_of(text: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
-    """Every document's secrets; see ``secrets_of``."""
-    return docs.select("doc_id", secrets_of(F.col("text")).alias("r")).select("doc_id", "r.*")
+    """Every document's secrets, with words priced by their use in all documents; see ``secrets_of``."""
+    ranks = word_ranks(common_words(docs))
+    return docs.select("doc_id", secrets_of(F.col("text"), ranks).alias("r")).select("doc_id", "r.*")
