@@ -9,6 +9,9 @@ publish only their rarest seeds: so many of an item's seeds must be shared for i
 that a leaked one always shares one of these.  A bitmap of fixed size, set where published seeds
 fall, tells most other documents apart while they are read, so neither their seeds nor their
 texts are shuffled.
+
+An item of fewer words is one seed, and documents are searched for seeds of its length too.  It
+is found wherever its words stand in a row, a single word in every document that uses it.
 """
 
 from __future__ import annotations
@@ -34,11 +37,21 @@ BITMAP_BITS = 26
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def seeds(texts: pa.Array) -> pa.Array:
-    """Hashes of every ``TILE_WORDS`` words in a row; shorter texts are one seed."""
-    values, offsets = shingles(*text_words(texts), TILE_WORDS)
+    """Hashes of every ``TILE_WORDS`` words in a row; shorter texts are one seed of their length."""
+    words, at = text_words(texts)
+    values, offsets = shingles(words, at, TILE_WORDS)
+    counts = np.diff(at)
+    for i in np.flatnonzero((counts > 0) & (counts < TILE_WORDS)):
+        values[offsets[i]] = shingles(words[at[i] : at[i + 1]], np.array([0, counts[i]]), int(counts[i]))[0][0]
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
 
 
+@F.arrow_udf(T.LongType())
+def _seed_words(texts: pa.Array) -> pa.Array:
+    """Words in each seed of a text."""
+    return pa.array(np.minimum(np.diff(text_words(texts)[1]), TILE_WORDS))
+
+
 def seed_bitmap(published: DataFrame) -> np.ndarray:
     """Bytes of a bitmap in which both places of every ``seed`` are set."""
     places = F.array(*[_place(F.col("seed"), k) + 1 for k in range(2)])
@@ -59,22 +72,25 @@ def _place(seed: Column, k: int) -> Column:
     return F.shiftrightunsigned(seed, k * BITMAP_BITS).bitwiseAND((1 << BITMAP_BITS) - 1)
 
 
-def _published_seeds(text: Column, bitmap: np.ndarray) -> Column:
-    """A text's different seeds for which both places in the bitmap are set."""
+def _published_seeds(text: Column, bitmap: np.ndarray, sizes: list[int]) -> Column:
+    """A text's different seeds of ``sizes`` words for which both places in the bitmap are set."""
 
     @F.arrow_udf(T.ArrayType(T.LongType()))
     def found(texts: pa.Array) -> pa.Array:
         kept, counts = [np.empty(0, np.uint64)], []
         for _, some in slices(texts):
-            values, offsets = shingles(*text_words(some), TILE_WORDS)
-            hit = np.ones(len(values), bool)
-            for k in range(2):
-                place = (values >> np.uint64(k * BITMAP_BITS)) & np.uint64((1 << BITMAP_BITS) - 1)
-                hit &= (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            at = np.flatnonzero(hit)
-            edges = np.searchsorted(at, offsets)
-            for a, b in zip(edges[:-1], edges[1:]):
-                kept.append(np.unique(values[at[a:b]]))
+            words, starts = text_words(some)
+            hits = []
+            for size in sizes:
+                values, offsets = shingles(words, starts, size)
+                hit = np.ones(len(values), bool)
+                for k in range(2):
+                    place = (values >> np.uint64(k * BITMAP_BITS)) & np.uint64((1 << BITMAP_BITS) - 1)
+                    hit &= (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                at = np.flatnonzero(hit)
+                hits.append((values[at], np.searchsorted(at, offsets)))
+            for i in range(len(some)):
+                kept.append(np.unique(np.concatenate([v[edges[i] : edges[i + 1]] for v, edges in hits])))
                 counts.append(len(kept[-1]))
         offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(kept).view(np.int64)))
@@ -163,8 +179,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COV
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     published = stored(_rarest_seeds(items, least), "benchmark-seeds")
+    sizes = [r.n for r in items.select(_seed_words("text").alias("n")).where("n > 0").distinct().collect()]
     possible = stored(
-        texts.withColumn("seeds", _published_seeds(F.col("text"), seed_bitmap(published))).where(F.size("seeds") > 0),
+        texts.withColumn("seeds", _published_seeds(F.col("text"), seed_bitmap(published), sizes or [TILE_WORDS])).where(F.size("seeds") > 0),
         "possible-leaks",
     )
     pairs = (
