@@ -280,7 +280,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 def one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest id of each group of near duplicates; the group's others go.
 
-    Rows without an id, and documents without words, stay.
+    Rows without an id, and documents without words, stay.  Of rows that share an id one stays.
     """
-    others = similar_groups(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    marks = (
+        similar_groups(docs)
+        .groupBy("doc_id")
+        .agg(F.max(F.col("doc_id") != F.col("component_id")).alias("_other"), F.count("*").alias("_rows"))
+        .where("_other or _rows > 1")
+    )
+    marks = stored(marks.select("doc_id", "_other"), "repeated")
+    single = docs.join(marks, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.join(marks.where("not _other"), "doc_id", "left_semi").select(docs.columns)
+    return single.unionByName(repeated.dropDuplicates(["doc_id"]))

@@ -36,6 +36,13 @@ def test_groups_equal_all_pairs(spark, monkeypatch, region):
     assert got == all_pairs(rows, 4, 85)
 
 
+def test_repeated_rows_leave_one(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f"), (3, "g h i j k l"), (4, None), (5, "m")]
+    rows += [(1, "a b c d e f"), (3, "g h i j k l"), (3, "g h i j k l"), (4, None), (None, "x"), (None, "x")]
+    kept = jaccard_join.one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 0, 1, 3, 4, 5]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(30, 31), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
