@@ -2,13 +2,14 @@
 
 Each shard of ids has a grammar of its own: the most frequent pairs of neighbouring ids are
 replaced by new symbols, again and again, until no pair is frequent.  The file keeps the
-shortened sequence, the rules, and how many ids each symbol stands for, so any range of ids
-can be decoded without the ids before it.
+shortened sequence, the rules, how many ids each rule stands for, and how many lie before every
+``STEP``-th symbol, so any range of ids can be read and decoded without the ids before it.
 
 Layout of a shard: eight little-endian 64-bit numbers (mark, first free symbol, rules, symbols,
-documents, bits per symbol, two reserved), then rules (two unsigned 32-bit numbers each), the
-documents' ids (64-bit) and lengths (64-bit), then the symbols: their low 16 bits as
-unsigned 16-bit numbers, and each higher bit as a packed bit plane.
+documents, bits per symbol, two reserved), then rules (two unsigned 32-bit numbers each) and
+their lengths (unsigned 32-bit), the documents' ids and lengths, the ids before every ``STEP``-th
+symbol and before the end (all 64-bit), then the symbols: their low 16 bits as unsigned 16-bit
+numbers, and each higher bit as a packed bit plane.
 """
 
 from __future__ import annotations
@@ -33,7 +34,9 @@ END_ID = 1
 SHARD_IDS = 1 << 21
 #: Uses from which a pair of ids is frequent enough for a rule.
 LEAST_USES = 32
-_MARK = 0x31524150_4E454B54
+#: Symbols from one position mark to the next; a multiple of 8, so bit planes can be read from there.
+STEP = 4096
+_MARK = 0x32524150_4E454B54
 #: Word forms whose ids a task keeps at hand; further ones are encoded each time.
 _KNOWN_WORDS = 1 << 20
 
@@ -74,62 +77,91 @@ def compress(ids: np.ndarray, least_uses: int = LEAST_USES) -> tuple[np.ndarray,
 
 
 class Shard:
-    """A shard read from a file; decodes any range of its ids."""
+    """A shard in a file, from byte ``at`` on; any range of its ids is decoded from its own part."""
 
-    def __init__(self, data: bytes):
-        mark, self.first, rules, symbols, documents, bits, _, _ = np.frombuffer(data, "<i8", 8).tolist()
+    def __init__(self, source: bytes | pa.NativeFile, at: int = 0):
+        self._file = pa.BufferReader(source) if isinstance(source, bytes) else source
+        mark, self.first, rules, self._n, documents, self._bits, _, _ = np.frombuffer(self._file.read_at(64, at), "<i8").tolist()
         if mark != _MARK:
             raise ValueError("not a shard of token ids")
-        at = 64
-        pairs = np.frombuffer(data, "<u4", 2 * rules, at).reshape(-1, 2)
-        at += 8 * rules
-        self.doc_ids = np.frombuffer(data, "<i8", documents, at)
-        self.lengths = np.frombuffer(data, "<i8", documents, at + 8 * documents)
-        at += 16 * documents
-        self.symbols = np.frombuffer(data, "<u2", symbols, at).astype(np.int64)
-        at += 2 * symbols
-        plane = (symbols + 7) // 8
-        for bit in range(16, bits):
-            self.symbols |= np.unpackbits(np.frombuffer(data, "u1", plane, at), count=symbols).astype(np.int64) << bit
-            at += plane
-        expansions: list[bytes] = []
-        for a, b in pairs.tolist():
-            expansions.append(b"".join(
-                expansions[s - self.first] if s >= self.first else s.to_bytes(4, "little") for s in (a, b)
-            ))
-        self._sizes = np.array([len(e) // 4 for e in expansions], np.int64)
-        self._starts = np.concatenate([[0], np.cumsum(self._sizes)])
-        self._expanded = np.frombuffer(b"".join(expansions), "<u4")
-        self._ends = np.cumsum(self._length(self.symbols))
-
-    def _length(self, symbols: np.ndarray) -> np.ndarray:
-        out = np.ones(len(symbols), np.int64)
-        rule = symbols >= self.first
-        out[rule] = self._sizes[symbols[rule] - self.first]
+        steps = -(-self._n // STEP) + 1
+        tables = self._file.read_at(12 * rules + 16 * documents + 8 * steps, at + 64)
+        self._rules = np.frombuffer(tables, "<u4", 2 * rules).reshape(-1, 2).astype(np.int64)
+        self._sizes = np.frombuffer(tables, "<u4", rules, 8 * rules).astype(np.int64)
+        self.doc_ids = np.frombuffer(tables, "<i8", documents, 12 * rules)
+        self.lengths = np.frombuffer(tables, "<i8", documents, 12 * rules + 8 * documents)
+        self._before = np.frombuffer(tables, "<i8", steps, 12 * rules + 16 * documents)
+        self._at = at + 64 + len(tables)
+
+    def _symbols(self, start: int, stop: int) -> np.ndarray:
+        """Symbols from ``start``, a multiple of ``STEP``, to before ``stop``."""
+        n = stop - start
+        out = np.frombuffer(self._file.read_at(2 * n, self._at + 2 * start), "<u2").astype(np.int64)
+        for bit in range(16, self._bits):
+            plane = self._at + 2 * self._n + (bit - 16) * ((self._n + 7) // 8)
+            packed = np.frombuffer(self._file.read_at((n + 7) // 8, plane + start // 8), "u1")
+            out |= np.unpackbits(packed, count=n).astype(np.int64) << bit
         return out
 
+    def _expanded(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all rules that ``symbols`` lead to, one after the other, and where each rule's begin."""
+        needed = np.zeros(len(self._rules), bool)
+        new = np.unique(symbols[symbols >= self.first]) - self.first
+        while len(new):
+            needed[new] = True
+            below = np.unique(self._rules[new])
+            below = below[below >= self.first] - self.first
+            new = below[~needed[below]]
+        rules = np.flatnonzero(needed)
+        done: dict[int, bytes] = {}
+        for rule, pair in zip((rules + self.first).tolist(), self._rules[rules].tolist()):
+            done[rule] = b"".join([done[s] if s >= self.first else s.to_bytes(4, "little") for s in pair])
+        starts = np.zeros(len(needed), np.int64)
+        starts[rules] = np.cumsum(self._sizes[rules]) - self._sizes[rules]
+        return np.frombuffer(b"".join(done.values()), "<u4"), starts
+
     def ids(self, start: int, stop: int) -> np.ndarray:
         """The ids from position ``start`` to before ``stop``, as unsigned 32-bit numbers."""
-        i, j = np.searchsorted(self._ends, start, "right"), np.searchsorted(self._ends, stop, "left") + 1
-        symbols = self.symbols[i:j]
-        lengths = self._length(symbols)
-        before = np.cumsum(lengths) - lengths
+        stop = min(stop, int(self._before[-1]))
+        if start >= stop:
+            return np.empty(0, "<u4")
+        i, j = np.searchsorted(self._before, start, "right") - 1, np.searchsorted(self._before, stop, "left")
+        symbols = self._symbols(int(i) * STEP, min(int(j) * STEP, self._n))
+        ends = self._before[i] + np.cumsum(_lengths(symbols, self.first, self._sizes))
+        a, b = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
+        skipped = start - (ends[a - 1] if a else self._before[i])
+        symbols = symbols[a:b]
+        lengths = _lengths(symbols, self.first, self._sizes)
         out = np.repeat(symbols, lengths)
         rule = out >= self.first
-        within = np.arange(len(out)) - np.repeat(before, lengths)
-        out[rule] = self._expanded[self._starts[out[rule] - self.first] + within[rule]]
-        skipped = start - (self._ends[i - 1] if i else 0)
+        within = np.arange(len(out)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        expanded, starts = self._expanded(symbols)
+        out[rule] = expanded[starts[out[rule] - self.first] + within[rule]]
         return out[skipped : skipped + stop - start].astype("<u4")
 
 
+def _lengths(symbols: np.ndarray, first: int, sizes: np.ndarray) -> np.ndarray:
+    """How many ids each symbol stands for, given the ``sizes`` of the rules."""
+    out = np.ones(len(symbols), np.int64)
+    rule = symbols >= first
+    out[rule] = sizes[symbols[rule] - first]
+    return out
+
+
 def shard_bytes(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray) -> bytes:
     """The file content of one shard; ``lengths`` says how many ids each document has."""
     symbols, rules, first = compress(ids)
     bits = max(16, int(symbols.max(initial=0)).bit_length())
+    sizes: list[int] = []
+    for a, b in rules.tolist():
+        sizes.append((sizes[a - first] if a >= first else 1) + (sizes[b - first] if b >= first else 1))
+    ends = np.cumsum(_lengths(symbols, first, np.array(sizes, np.int64)))
+    before = np.concatenate([[0], ends[STEP - 1 : -1 : STEP], ends[-1:]])
     head = np.array([_MARK, first, len(rules), len(symbols), len(doc_ids), bits, 0, 0], "<i8")
     planes = [np.packbits(((symbols >> bit) & 1).astype(np.uint8)).tobytes() for bit in range(16, bits)]
     return b"".join([
-        head.tobytes(), rules.astype("<u4").tobytes(), doc_ids.astype("<i8").tobytes(), lengths.astype("<i8").tobytes(),
+        head.tobytes(), rules.astype("<u4").tobytes(), np.array(sizes, "<u4").tobytes(),
+        doc_ids.astype("<i8").tobytes(), lengths.astype("<i8").tobytes(), before.astype("<i8").tobytes(),
         (symbols & 0xFFFF).astype("<u2").tobytes(), *planes,
     ])
 
@@ -252,9 +284,9 @@ def read_token_files(shards: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 with open_file(row["path"]) as file:
-                    shard = Shard(file.read_at(row["bytes"], row["at"]))
-                ends = np.cumsum(shard.lengths)
-                ids = shard.ids(0, int(ends[-1])).tobytes()
+                    shard = Shard(file, row["at"])
+                    ends = np.cumsum(shard.lengths)
+                    ids = shard.ids(0, int(ends[-1])).tobytes()
                 starts = ends - shard.lengths
                 sums = [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_pydict({
