@@ -33,7 +33,7 @@ END_ID = 1
 #: Ids per shard, about; a document is never split.
 SHARD_IDS = 1 << 21
 #: Uses from which a pair of ids is frequent enough for a rule.
-LEAST_USES = 32
+LEAST_USES = 24
 #: Symbols from one position mark to the next; a multiple of 8, so bit planes can be read from there.
 STEP = 4096
 _MARK = 0x32524150_4E454B54
