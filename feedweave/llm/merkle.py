@@ -5,22 +5,29 @@ sections.  A section ends after a paragraph whose own hash says so (one in four)
 moves no section borders beyond its own branch.  Two texts are equal if their roots are;
 otherwise only the branches whose hashes differ need a look to find the edits.
 
-All of it is column expressions; hashes are MD5, kept as hex.
+Fingerprints are column expressions; hashes are MD5, kept as hex.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections import defaultdict
+from difflib import SequenceMatcher
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweave.llm.neighbours import GUEST, PART, in_parts
 
-#: Hex digits of each leaf in the written fingerprint.
+#: Hex digits of each leaf and section in the written fingerprint.
 LEAF_DIGITS = 8
+_EMPTY = hashlib.md5(b"").hexdigest()[:LEAF_DIGITS] + ","
 
 
 def fingerprint(text: Column) -> Column:
-    """``root/leaves``: the root's hash, then the leaves, ``,`` between and ``;`` after a paragraph.
+    """``root/sections/leaves``: the root's hash, each section's hash and number of paragraphs, and
+    the leaves, ``,`` between and ``;`` after a paragraph.
 
     Equal texts have equal fingerprints.  Null and empty texts share that of the empty text.
     """
@@ -28,34 +35,62 @@ def fingerprint(text: Column) -> Column:
     leaves = F.array_join(
         F.transform(pieces, lambda p: F.concat(F.md5(p.cast("binary")), F.when(p.endswith("\n"), ";").otherwise(","))), ""
     )
-    return F.concat(
-        _root(leaves), F.lit("/"), F.regexp_replace(leaves, f"([0-9a-f]{{{LEAF_DIGITS}}})[0-9a-f]*", "$1")
-    )
-
-
-def _root(leaves: Column) -> Column:
     paragraphs = F.transform(F.split(leaves, "(?<=;)"), lambda p: F.md5(p.cast("binary")))
     sections = F.split(F.concat(F.array_join(paragraphs, ";"), F.lit(";")), "(?<=[048c];)")
-    return F.md5(F.array_join(F.transform(sections, lambda s: F.md5(s.cast("binary"))), ";").cast("binary"))
-
-
-def paragraph_leaves(mark: Column) -> Column:
-    """The leaves of each paragraph of a fingerprint, in order."""
-    return F.split(F.substring_index(mark, "/", -1), "(?<=;)")
+    # A paragraph's hash and the mark after it take 33 characters.
+    hashes = F.transform(
+        sections, lambda s: F.struct(F.md5(s.cast("binary")).alias("h"), (F.length(s) / 33).cast("int").alias("n"))
+    )
+    return F.concat(
+        F.md5(F.array_join(hashes["h"], ";").cast("binary")),
+        F.lit("/"),
+        F.array_join(F.transform(hashes, lambda s: F.concat(F.substring(s["h"], 1, LEAF_DIGITS), F.lit(":"), s["n"])), ","),
+        F.lit("/"),
+        F.regexp_replace(leaves, f"([0-9a-f]{{{LEAF_DIGITS}}})[0-9a-f]*", "$1"),
+    )
 
 
-def edited_paragraphs(old: Column, new: Column) -> Column:
-    """Positions, from 0, of the new text's paragraphs that the old text does not have."""
-    known = paragraph_leaves(old)
-    return F.when(old == new, F.array().cast("array<int>")).otherwise(
-        F.filter(
-            F.transform(
-                paragraph_leaves(new),
-                lambda p, i: F.when(~F.array_contains(known, p), i),
-            ),
-            lambda i: i.isNotNull(),
-        )
-    )
+class Edits(NamedTuple):
+    """Paragraphs by position from 0: deleted ones in the old text, added ones in the new, moved ones in both."""
+
+    deleted: list[int]
+    added: list[int]
+    moved: list[tuple[int, int]]
+
+
+def _branches(mark: str) -> tuple[list[str], list[range], list[str]]:
+    """Hashes of a fingerprint's sections, the paragraphs of each, and the leaves of every paragraph."""
+    _, sections, leaves = mark.split("/")
+    hashes, places, at = [], [], 0
+    for section in sections.split(","):
+        name, n = section.split(":")
+        hashes.append(name)
+        places.append(range(at, at + int(n)))
+        at += int(n)
+    return hashes, places, leaves.split(";")
+
+
+def edits(old: str, new: str) -> Edits:
+    """What changed between two fingerprinted texts; only sections that differ are looked into."""
+    if old.split("/")[0] == new.split("/")[0]:
+        return Edits([], [], [])
+    (ours, our_places, a), (theirs, their_places, b) = _branches(old), _branches(new)
+    gone, fresh = [], []
+    for same, i, j, k, n in SequenceMatcher(None, ours, theirs, False).get_opcodes():
+        if same != "equal":
+            before, after = ([p for r in places for p in r] for places in (our_places[i:j], their_places[k:n]))
+            for kind, c, d, e, f in SequenceMatcher(None, [a[p] for p in before], [b[p] for p in after], False).get_opcodes():
+                if kind != "equal":
+                    gone += before[c:d]
+                    fresh += after[e:f]
+    left = defaultdict(list)
+    for p in gone:
+        left[a[p]].append(p)
+    moved = [(left[b[p]].pop(0), p) for p in fresh if left[b[p]]]
+    # After a final line break stands an empty paragraph, which is no text.
+    deleted = sorted(p for places in left.values() for p in places if a[p] != _EMPTY)
+    kept = {p for _, p in moved}
+    return Edits(deleted, [p for p in fresh if p not in kept and b[p] != _EMPTY], moved)
 
 
 def likeness(one: Column, other: Column) -> Column:
