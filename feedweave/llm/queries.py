@@ -12,11 +12,13 @@ from feedweave.llm import (
     merkle,
     mixing,
     page_text,
+    repeated_text,
     secrets,
     sharding,
     token_files,
     toxicity,
     warc,
+    whitening,
 )
 
 
@@ -73,3 +75,13 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document."""
     return sharding.into_shards(_table(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the four main components, in units of their deviations."""
+    return whitening.whitened_entries(_table(spark, folder, "embeddings"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that stand elsewhere too."""
+    return repeated_text.repeats_removed(_table(spark, folder, "documents"))
