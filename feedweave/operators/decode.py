@@ -43,9 +43,12 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def classify(records: DataFrame) -> DataFrame:
+def classify(records: DataFrame, time_if_missing: Column | None = None) -> DataFrame:
     """Add the decode columns to topic records, keeping every input column.
 
+    ``time_if_missing`` gives epoch milliseconds for envelopes without a ``timestamp`` key,
+    which are bad otherwise.
+
     Added: ``outcome``, ``reason``, ``source`` (ok rows), ``timestamp_ms`` (ok rows),
     ``payload`` (ok rows), ``source_tag`` (the envelope's source as text for any
     record that has one: strings as written, other JSON as its text, JSON null as
@@ -66,7 +69,6 @@ def classify(records: DataFrame) -> DataFrame:
         "*",
         F.col("_src").isNotNull().alias("_has_source"),
         _kind(F.col("_src")).alias("_src_kind"),
-        F.col("_ts_v").isNotNull().alias("_has_ts"),
         F.col("_data").isNotNull().alias("_has_data"),
         _kind(F.col("_data")).alias("_data_kind"),
     )
@@ -83,10 +85,13 @@ def classify(records: DataFrame) -> DataFrame:
         .alias("source_tag"),
         F.coalesce(F.col("envelope_source").isin(*KNOWN_TAGS) & F.col("_is_object"), F.lit(False)).alias("_known"),
     )
+    read_time = F.when(F.col("_ts_v").isNotNull(), json_long(F.col("_ts_v"), "$"))
+    if time_if_missing is not None:
+        read_time = read_time.otherwise(time_if_missing)
     step = step.select(
         "*",
         F.try_parse_json(F.when(F.col("_known"), F.col("_data_str"))).alias("payload_json"),
-        F.when(F.col("_known"), json_long(F.col("_ts_v"), "$")).alias("_ts"),
+        F.when(F.col("_known"), read_time).alias("_ts"),
     )
     bad_payload = (
         F.col("_data_str").isNotNull() & (F.col("_data_str") != "") & F.col("payload_json").isNull()
@@ -95,7 +100,7 @@ def classify(records: DataFrame) -> DataFrame:
         F.when(F.col("msg_value").isNull(), F.lit("null_value"))
         .when(~F.col("_is_object"), F.lit("not_object"))
         .when(~F.col("_has_source"), F.lit("no_source"))
-        .when(F.col("_known") & ~F.col("_has_ts"), F.lit("no_timestamp"))
+        .when(F.col("_known") & F.col("_ts").isNull(), F.lit("no_timestamp"))
         .when(F.col("_known") & ~F.col("_has_data"), F.lit("no_data"))
         .when(F.col("_known") & bad_payload, F.lit("bad_payload"))
         .when(F.col("_known") & ~F.col("_ts").between(FIRST_TIME_MS, LAST_TIME_MS), F.lit("bad_time"))

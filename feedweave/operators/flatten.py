@@ -33,10 +33,14 @@ def ok_records(classified: DataFrame, tag: str) -> DataFrame:
     return classified.where((F.col("outcome") == OK) & (F.col("source") == tag))
 
 
-def flatten_feed(classified: DataFrame, feed: FeedSpec) -> DataFrame:
-    """Rows of ``feed``'s table from classified records: source, event_time, event_hour, payload columns."""
+def flatten_feed(classified: DataFrame, feed: FeedSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of ``feed``'s table from classified records: source, event_time, event_hour, payload columns.
+
+    Columns named in ``keep`` stay in front.
+    """
     rows = ok_records(classified, feed.tag).withColumn("event_time", epoch_ms_to_timestamp(F.col("timestamp_ms")))
     return rows.select(
+        *keep,
         F.lit(feed.tag).alias("source"),
         "event_time",
         hour_key(F.col("event_time")).alias("event_hour"),
@@ -44,9 +48,10 @@ def flatten_feed(classified: DataFrame, feed: FeedSpec) -> DataFrame:
     )
 
 
-def price_rows_with_cents(classified: DataFrame) -> DataFrame:
+def price_rows_with_cents(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The alternative price layout: epoch milliseconds and the dollar amount with cents."""
     return ok_records(classified, PRICE.tag).select(
+        *keep,
         F.lit(PRICE.tag).alias("source"),
         F.col("timestamp_ms"),
         json_double(F.col("payload_json"), "bitcoin.usd").alias("bitcoin_usd"),
@@ -93,9 +98,9 @@ def shared_columns() -> list[Column]:
     return [F.when(is_ok, values[name]).alias(name) for name, _ in UNION_COLUMNS]
 
 
-def flatten_all(classified: DataFrame) -> DataFrame:
+def flatten_all(classified: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """All feeds' rows in the shared layout, tagged with their table name, in one pass over the records."""
-    return classified.where(F.col("outcome") == OK).select(*shared_columns())
+    return classified.where(F.col("outcome") == OK).select(*keep, *shared_columns())
 
 
 def declared_payload_columns(table_columns: DataFrame, namespace: str = "mempool") -> DataFrame:
@@ -108,12 +113,11 @@ def declared_payload_columns(table_columns: DataFrame, namespace: str = "mempool
     ).select("table_name", "feed_tag", "column_name", "data_type", "json_path")
 
 
-def flatten_by_declared_columns(classified: DataFrame, table_columns: DataFrame, namespace: str = "mempool") -> DataFrame:
-    """Long-format flatten driven by a declared-columns table.
+def declared_values(classified: DataFrame, table_columns: DataFrame, namespace: str = "mempool") -> DataFrame:
+    """Each ok record's ``values`` for the columns declared for its feed.
 
-    One row per (ok record, declared column of its feed).  The declaration table is a
-    small catalog (a few rows per table) that is turned into expressions, and the values are read with one native expression per declaration,
-    so the records are scanned once and never shuffled.
+    The declaration table is a small catalog (a few rows per table) that is turned into
+    one native expression per declared column, so the records are scanned once.
     """
     decls = declared_payload_columns(table_columns, namespace)
     rows = decls.orderBy("table_name", "column_name").collect()
@@ -134,10 +138,20 @@ def flatten_by_declared_columns(classified: DataFrame, table_columns: DataFrame,
                 ),
             )
         )
-    if not entries:
-        schema = "table_name string, msg_partition int, msg_offset bigint, column_name string, int_value bigint, text_value string"
-        return classified.sparkSession.createDataFrame([], schema)
-    exploded = ok.select("msg_partition", "msg_offset", F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("d"))
-    return exploded.select(
+    none = F.array().cast(
+        "array<struct<table_name: string, column_name: string, int_value: bigint, text_value: string>>"
+    )
+    values = F.filter(F.array(*entries), lambda e: e.isNotNull()) if entries else none
+    return ok.select("msg_partition", "msg_offset", values.alias("values"))
+
+
+def one_row_per_value(declared: DataFrame) -> DataFrame:
+    """The values of :func:`declared_values` in long format: one row per record and declared column."""
+    return declared.select("msg_partition", "msg_offset", F.explode("values").alias("d")).select(
         "d.table_name", "msg_partition", "msg_offset", "d.column_name", "d.int_value", "d.text_value"
     )
+
+
+def flatten_by_declared_columns(classified: DataFrame, table_columns: DataFrame, namespace: str = "mempool") -> DataFrame:
+    """Long-format flatten driven by a declared-columns table: one row per ok record and column of its feed."""
+    return one_row_per_value(declared_values(classified, table_columns, namespace))

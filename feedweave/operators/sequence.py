@@ -130,18 +130,31 @@ def forward_fill(
     return joined.select(*_keep(df, keep_bucket), *[F.coalesce(F.col("_l_" + c), F.col("_c_" + c)).alias(prefix + c) for c in value_cols])
 
 
-def running_sum(
-    df: DataFrame, order_cols: list[str], value_cols: list[str], prefix: str = "cum_", buckets: int | None = None, keep_bucket: bool = False
-) -> DataFrame:
-    """Add ``prefix + c``: the inclusive running sum of ``c`` in the global order."""
+def _running(df: DataFrame, order_cols: list[str], value_cols: list[str], total, prefix: str, buckets: int | None, keep_bucket: bool):
     r = bucketed(df, order_cols, buckets)
     w = Window.partitionBy(_BUCKET).orderBy(*_order(order_cols)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = r.select("*", *[F.sum(c).over(w).alias("_l_" + c) for c in value_cols])
-    totals = r.groupBy(_BUCKET).agg(*[F.sum(c).alias("_t_" + c) for c in value_cols])
+    local = r.select("*", *[total(c).over(w).alias("_l_" + c) for c in value_cols])
+    totals = r.groupBy(_BUCKET).agg(*[total(c).alias("_t_" + c) for c in value_cols])
     prior = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(_BUCKET, *[F.coalesce(F.sum("_t_" + c).over(prior), F.lit(0)).alias("_c_" + c) for c in value_cols])
+    carry = totals.select(_BUCKET, *[total("_t_" + c).over(prior).alias("_c_" + c) for c in value_cols])
     joined = local.join(F.broadcast(carry), _BUCKET, "left")
-    return joined.select(*_keep(df, keep_bucket), *[(F.col("_l_" + c) + F.col("_c_" + c)).alias(prefix + c) for c in value_cols])
+    return joined, [*_keep(df, keep_bucket)], [(prefix + c, F.col("_l_" + c), F.col("_c_" + c)) for c in value_cols]
+
+
+def running_sum(
+    df: DataFrame, order_cols: list[str], value_cols: list[str], prefix: str = "cum_", buckets: int | None = None, keep_bucket: bool = False
+) -> DataFrame:
+    """Add ``prefix + c``: the inclusive running sum of ``c`` in the global order."""
+    joined, kept, values = _running(df, order_cols, value_cols, F.sum, prefix, buckets, keep_bucket)
+    return joined.select(*kept, *[(here + F.coalesce(before, F.lit(0))).alias(name) for name, here, before in values])
+
+
+def running_max(
+    df: DataFrame, order_cols: list[str], value_cols: list[str], prefix: str = "max_", buckets: int | None = None, keep_bucket: bool = False
+) -> DataFrame:
+    """Add ``prefix + c``: the greatest ``c`` at or before each row in the global order."""
+    joined, kept, values = _running(df, order_cols, value_cols, F.max, prefix, buckets, keep_bucket)
+    return joined.select(*kept, *[F.greatest(here, before).alias(name) for name, here, before in values])
 
 
 def exponential_smoothing(

@@ -8,7 +8,7 @@ data, not driver round trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweave.functions.time import epoch_ms_of, utc_day
@@ -44,9 +44,8 @@ def duplicate_messages(classified: DataFrame) -> DataFrame:
     """Envelope texts (byte for byte) carried by two or more ok records."""
     ok = classified.where(F.col("outcome") == OK)
     return (
-        ok.groupBy("msg_value")
+        ok.groupBy("msg_value", "source")  # equal texts have equal sources
         .agg(
-            F.min("source").alias("source"),
             F.count(F.lit(1)).alias("copies"),
             F.min("broker_time").alias("first_broker_time"),
             F.max("broker_time").alias("last_broker_time"),
@@ -111,3 +110,36 @@ def heavy_producers(records: DataFrame, share: float = 0.01) -> DataFrame:
     )
     total = counts.agg(F.sum("records_approx")).scalar()
     return counts.where(F.col("records_approx") >= F.lit(share) * total)
+
+
+def median_lag_by_poller(ok_records: DataFrame, bin_ms: int = 1000) -> DataFrame:
+    """Per poller and broker day: ok records and the exact median delay from envelope to broker.
+
+    Equal delays are counted first.  Running totals over bins of ``bin_ms`` tell which bins hold
+    the middle records, and only the delays in those are put in order.  So a poller with a large
+    share of all records is spread over many tasks until a few bins of it are left.
+    """
+    group = ["producer_id", "day"]
+    lags = _lag_ms(ok_records).groupBy("producer_id", utc_day("broker_time").alias("day"), "lag_ms").agg(F.count("*").alias("n"))
+    counts = lags.withColumn("bin", F.floor(F.col("lag_ms") / bin_ms))
+    bins = counts.groupBy(*group, "bin").agg(F.sum("n").alias("n"))
+    whole = Window.partitionBy(*group)
+    middle = (
+        bins.withColumn("upto", F.sum("n").over(whole.orderBy("bin")))
+        .withColumn("records", F.sum("n").over(whole))
+        .withColumn("before", F.col("upto") - F.col("n"))
+        .withColumn("low", F.floor((F.col("records") + 1) / 2))
+        .withColumn("high", F.floor(F.col("records") / 2) + 1)
+        .where("before < high and upto >= low")
+        .select(F.col("producer_id").alias("poller"), F.col("day").alias("on"), F.col("bin").alias("in_bin"), "before", "records", "low", "high")
+    )
+    same = F.col("producer_id").eqNullSafe(F.col("poller")) & (F.col("day") == F.col("on")) & (F.col("bin") == F.col("in_bin"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy(*group, "bin").orderBy("lag_ms"))
+    holds = [(F.col("upto") - F.col("n") < F.col(rank)) & (F.col("upto") >= F.col(rank)) for rank in ("low", "high")]
+    return (
+        counts.join(middle, same)
+        .withColumn("upto", upto)
+        .groupBy(*group, "records")
+        .agg(*[F.max(F.when(hit, F.col("lag_ms"))).alias(name) for hit, name in zip(holds, ("a", "b"))])
+        .select(*group, "records", ((F.col("a") + F.col("b")) / 2).alias("median_lag_ms"))
+    )

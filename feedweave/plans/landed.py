@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedweave.feeds import BLOCKTIP, COMMON_COLUMNS, FEED_BY_TABLE, FEES, PRICE
 from feedweave.operators import landed as L
+from feedweave.operators import market as M
 from feedweave.sources.tables import read_table, read_tables
 
 
@@ -109,6 +110,16 @@ def blocktip_price_asof(spark: SparkSession, folder: str) -> DataFrame:
     return L.blocktip_price_asof(_blocktip(spark, folder), _price(spark, folder))
 
 
+def market_state_every_five_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Price, block height and fees as known at every five-minute mark, without gaps."""
+    return M.market_state(read_tables(spark, folder))
+
+
+def market_per_block(spark: SparkSession, folder: str) -> DataFrame:
+    """For each block, how long it was the chain's tip, and mean price and fastest fee meanwhile."""
+    return M.market_per_block(_price(spark, folder), _blocktip(spark, folder), _fee(spark, folder))
+
+
 def price_ewma(spark: SparkSession, folder: str) -> DataFrame:
     """Exponentially smoothed hourly price."""
     return L.price_ewma(_price(spark, folder))

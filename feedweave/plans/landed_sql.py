@@ -216,7 +216,49 @@ SELECT CAST(first_seen AS DATE) AS day, count(*) AS intervals,
 FROM l WHERE prev_h = block_height - 1 GROUP BY 1
 """
 
+MARKET_PER_BLOCK_SQL = """
+WITH h AS (SELECT event_time, max(block_height) AS height FROM mempool_blocktip WHERE block_height > 0 GROUP BY event_time),
+r AS (SELECT event_time, max(height) OVER (ORDER BY event_time) AS tip FROM h),
+t AS (SELECT tip AS block_height, min(event_time) AS tip_from FROM r GROUP BY tip),
+s AS (SELECT *, lead(tip_from) OVER (ORDER BY tip_from) AS tip_until FROM t),
+p AS (SELECT s.block_height, count(*) AS n, avg(usd_price) AS mean FROM mempool_price m ASOF JOIN s
+      ON m.event_time >= s.tip_from WHERE usd_price > 0 GROUP BY s.block_height),
+f AS (SELECT s.block_height, count(*) AS n, avg(fastest_fee) AS mean FROM mempool_fee m ASOF JOIN s
+      ON m.event_time >= s.tip_from WHERE fastest_fee > 0 GROUP BY s.block_height)
+SELECT s.block_height, tip_from, tip_until, coalesce(p.n, 0) AS price_observations, p.mean AS avg_usd_price,
+       coalesce(f.n, 0) AS fee_observations, f.mean AS avg_fastest_fee
+FROM s LEFT JOIN p USING (block_height) LEFT JOIN f USING (block_height)
+"""
+
+_FIVE_MINUTE_COLUMNS = {
+    "usd_price": "mempool_price",
+    "block_height": "mempool_blocktip",
+    "fastest_fee": "mempool_fee",
+    "half_hour_fee": "mempool_fee",
+    "hour_fee": "mempool_fee",
+    "economy_fee": "mempool_fee",
+    "minimum_fee": "mempool_fee",
+}
+
+MARKET_STATE_EVERY_FIVE_MINUTES_SQL = (
+    """
+WITH a AS (SELECT event_time FROM mempool_price UNION ALL SELECT event_time FROM mempool_blocktip
+           UNION ALL SELECT event_time FROM mempool_fee),
+e AS (SELECT ceil(epoch(min(event_time)) / 300)::BIGINT AS i, ceil(epoch(max(event_time)) / 300)::BIGINT AS j FROM a),
+g AS (SELECT make_timestamp(unnest(range(i, j + 1)) * 300000000) AS slot_time FROM e)
+SELECT slot_time, """
+    + ", ".join(_FIVE_MINUTE_COLUMNS)
+    + " FROM g"
+    + "".join(
+        f" ASOF LEFT JOIN (SELECT event_time AS t_{c}, max({c}) AS {c} FROM {table} WHERE {c} > 0 GROUP BY event_time)"
+        f" ON slot_time >= t_{c}"
+        for c, table in _FIVE_MINUTE_COLUMNS.items()
+    )
+)
+
 REFERENCE_SQL = {
+    "market_per_block": MARKET_PER_BLOCK_SQL,
+    "market_state_every_five_minutes": MARKET_STATE_EVERY_FIVE_MINUTES_SQL,
     "block_interval_stats": BLOCK_INTERVAL_STATS_SQL,
     "latest_row_per_feed": LATEST_ROW_PER_FEED_SQL,
     "row_counts_per_table": ROW_COUNTS_PER_TABLE_SQL,

@@ -16,6 +16,12 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [str(found.getPath()) for found in files.globStatus(path) or []]
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """Size of everything below ``folder``."""
+    files, path = _file_system(spark, folder)
+    return files.getContentSummary(path).getLength()
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Rename the folder ``source`` to ``target``, which must not exist yet."""
     files, path = _file_system(spark, target)

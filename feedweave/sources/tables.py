@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweave.feeds import FEED_BY_TABLE, FEEDS, FeedSpec, spark_type, table_schema
-from feedweave.sources.files import matches, move_folder
+from feedweave.sources.files import matches, move_folder, stored_bytes
 
 TABLE_NAMES = tuple(f.table for f in FEEDS)
 QUARANTINE_TABLE = "mempool_quarantine"
@@ -39,6 +39,8 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 ALL_TABLES = TABLE_NAMES + (QUARANTINE_TABLE,)
 _REQUIRED = "required_columns"
+#: Bytes that a file of a compacted table may hold.
+FILE_BYTES = 128 << 20
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -106,6 +108,9 @@ class TableStore:
         return details.where("col_name = 'Location'").first()["data_type"]
 
     def schema(self, table: str) -> T.StructType:
+        """The table's columns: those in the catalog, where columns may have been added, or the declared ones."""
+        if self.exists(table):
+            return self.spark.table(self.qualified(table)).schema
         if table in self._schemas:
             return self._schemas[table]
         return QUARANTINE_SCHEMA if table == QUARANTINE_TABLE else table_schema(FEED_BY_TABLE[table])
@@ -146,6 +151,14 @@ class TableStore:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.namespace}`")
         self._create(table, location)
 
+    def add_column(self, table: str, name: str, data_type: str) -> None:
+        """Give a table in use one more optional column, last; one that is there already stays as it is.
+
+        Stored files are left alone.  Their rows have null in the new column.
+        """
+        if name not in self.schema(table).names:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD COLUMNS (`{name}` {data_type})")
+
     def columns(self, table: str) -> list[tuple[str, int, str, str, bool]]:
         """The table's columns as the catalog has them: table, position, name, type and whether required."""
         properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect()
@@ -157,15 +170,23 @@ class TableStore:
 
     # -- reads ---------------------------------------------------------------------------
 
-    def read(self, table: str, commits: str = "") -> DataFrame:
-        """All rows of ``table`` in its declared columns, or those of commits whose id begins with ``commits``."""
+    def read(self, table: str, commits: str = "", also: str = "") -> DataFrame:
+        """All rows of ``table`` in its columns, or those of commits whose id begins with ``commits``.
+
+        ``also`` names and types further columns that were written with these commits.
+        """
         if self.exists(table) and not commits:
             self.spark.catalog.refreshTable(self.qualified(table))
             return self.spark.table(self.qualified(table))
         found = matches(self.spark, f"{self.location(table)}/commit-{commits}*")
         schema = _nullable(self.schema(table))
+        schema = T.StructType([*schema.fields, *(T.StructType.fromDDL(also).fields if also else [])])
         return self.spark.read.schema(schema).parquet(*found) if found else self.spark.createDataFrame([], schema)
 
+    def commits(self, table: str) -> list[str]:
+        """Folders of everything committed to ``table`` since its contents were last replaced."""
+        return sorted(matches(self.spark, f"{self.location(table)}/commit-*"))
+
     # -- writes --------------------------------------------------------------------------
 
     def _typed(self, table: str, rows: DataFrame) -> DataFrame:
@@ -182,9 +203,18 @@ class TableStore:
         found = matches(self.spark, f"{staging}/table_name={table}")
         return self.spark.read.schema(_nullable(self.schema(table))).parquet(*found) if found else None
 
-    def publish(self, staging: str, commit_id: str, on_table_written: Callable[[str, str], None] | None = None) -> None:
-        """Make staged rows part of their tables as commit ``commit_id``; tables that have it keep what they have."""
-        for table in ALL_TABLES:
+    def publish(
+        self,
+        staging: str,
+        commit_id: str,
+        on_table_written: Callable[[str, str], None] | None = None,
+        tables: tuple[str, ...] = (),
+    ) -> None:
+        """Make staged rows part of their tables as commit ``commit_id``; tables that have it keep what they have.
+
+        Only ``tables`` take in rows, or all that the store knows.
+        """
+        for table in tables or dict.fromkeys((*ALL_TABLES, *self._schemas)):
             target = f"{self.location(table)}/commit-{commit_id}"
             staged = matches(self.spark, f"{staging}/table_name={table}")
             if staged and not matches(self.spark, target):
@@ -211,6 +241,15 @@ class TableStore:
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{location}'")
         self.spark.catalog.refreshTable(self.qualified(table))
 
+    def compact(self, table: str, file_bytes: int = FILE_BYTES) -> None:
+        """Merge a table's small files into as few of about ``file_bytes`` as its size needs, in one step.
+
+        Neighbouring files are joined without a shuffle.  Run it while nothing writes to the
+        table: rows committed in the meantime would stay behind with the old files.
+        """
+        files = max(1, -(-stored_bytes(self.spark, self.location(table)) // file_bytes))
+        self.replace(table, self.read(table).coalesce(files))
+
     def write_partitioned_by_day(self, table: str, rows: DataFrame, location: str) -> DataFrame:
         """Write ``rows`` under ``location`` partitioned by ``event_day`` (UTC date of event_time)."""
         out = self._typed(table, rows).withColumn("event_day", F.to_date("event_time"))

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.feeds import RECORD_KEY, TOPIC_SCHEMA
+from feedweave.functions.time import epoch_ms_to_timestamp
+from feedweave.streaming.seen import first_sightings
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
@@ -71,7 +73,7 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, *
         F.col("partition").alias("msg_partition"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
-        F.col("timestamp").cast("timestamp_ntz").alias("broker_time"),
+        epoch_ms_to_timestamp(F.unix_millis("timestamp")).alias("broker_time"),
         F.lit(None).cast("string").alias("producer_id"),
     )
 
@@ -82,8 +84,8 @@ def unique_records(records: DataFrame, columns: list[str] | tuple[str, ...] | No
     Mirror copies are identical rows, so on a batch a plain ``distinct`` over the
     needed columns is the same as de-duplicating by record id, and it runs as a hash
     aggregate with a map-side partial step: copies collapse before the shuffle, so a
-    record copied many times never lands whole in one task.  On a stream the
-    de-duplication keys on the record id only, which keeps the state small.
+    record copied many times never lands whole in one task.  A stream remembers
+    ranges of the offsets it has seen.
     """
     cols = list(columns) if columns is not None else list(records.columns)
     for k in RECORD_KEY:
@@ -91,7 +93,7 @@ def unique_records(records: DataFrame, columns: list[str] | tuple[str, ...] | No
             cols.insert(0, k)
     projected = records.select(*cols)
     if records.isStreaming:
-        return projected.dropDuplicates(list(RECORD_KEY))
+        return first_sightings(projected)
     return projected.distinct()
 
 

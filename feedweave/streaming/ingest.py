@@ -12,16 +12,18 @@ checkpoint gets a new one, so streams never mix up their commits.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweave.feeds import FEEDS
+from feedweave.feeds import FEEDS, UNION_COLUMNS
+from feedweave.functions.time import epoch_ms_of
 from feedweave.operators import decode as D
 from feedweave.operators import flatten as FL
-from feedweave.sources.tables import QUARANTINE_SCHEMA, QUARANTINE_TABLE, TableStore
+from feedweave.sources.tables import QUARANTINE_SCHEMA, QUARANTINE_TABLE, TABLE_NAMES, TableStore
 from feedweave.sources.topic import stream_records
 
 _IDENTITY_DIR = "feedweave-stream-identity"
@@ -49,20 +51,26 @@ def stream_identity(spark: SparkSession, checkpoint: str) -> str:
     return spark.read.text(path).collect()[0][0].strip()
 
 
-def landing_rows(records: DataFrame) -> DataFrame:
-    """Rows for the tables and the quarantine, told apart by ``table_name``, in one pass over ``records``."""
+def landing_rows(records: DataFrame, time_if_missing: Column | None = None) -> DataFrame:
+    """Rows for the tables and the quarantine, told apart by ``table_name``, in one pass over ``records``.
+
+    Copies of a record give one row.  They are removed after decoding, so only the texts of
+    bad records pass through the shuffle.  ``record`` says which partition and offset a row is
+    from; it is stored with the rows, but not a column of the tables.
+    """
     is_bad = F.col("outcome") == D.BAD
     table, *columns = FL.shared_columns()
     kept = [F.when(is_bad, F.col(f.name)).alias(f.name) for f in QUARANTINE_SCHEMA.fields]
-    rows = D.classify(records).where(F.col("outcome").isin(D.OK, D.BAD))
+    rows = D.classify(records, time_if_missing).where(F.col("outcome").isin(D.OK, D.BAD))
     rows = rows.select(
         F.when(is_bad, F.lit(QUARANTINE_TABLE)).otherwise(table).alias("table_name"),
         *columns,
         *kept,
         F.floor(F.col("msg_offset") / OFFSETS_PER_FILE).alias("offsets"),
+        F.struct("msg_partition", "msg_offset").alias("record"),
     )
     # Few files for a small batch, many tasks for a large one.
-    return rows.repartition("table_name", "offsets").drop("offsets")
+    return rows.repartition("table_name", "offsets").distinct().drop("offsets")
 
 
 def write_ingest_batch(
@@ -146,7 +154,7 @@ def run_ingest_to_end(spark: SparkSession, topic_path: str, store: TableStore, c
 def batch_ingest(store: TableStore, records: DataFrame, quarantine: bool = True, run_id: str | None = None) -> str:
     """The same decode, route and flatten as one batch over a whole topic dump (a backfill).
 
-    ``records`` must already be one row per record.  Returns the commit id used.
+    ``records`` may hold copies of a record.  Returns the commit id used.
     """
     store.provision()
     commit_id = f"backfill-{run_id or uuid.uuid4().hex}"
@@ -159,8 +167,31 @@ def read_union(store: TableStore, commits: str = "") -> DataFrame:
 
     ``commits`` narrows them to commits whose id begins so: those of one stream or backfill.
     """
-    parts = [FL.to_union_layout(store.read(f.table, commits), f.table) for f in FEEDS]
+    parts = [FL.to_union_layout(store.read(f.table, commits), f.table).select(*dict(UNION_COLUMNS)) for f in FEEDS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def reprocess_quarantine(store: TableStore) -> DataFrame:
+    """Decode quarantined records again, taking the broker's time where the envelope has none.
+
+    Records that are ok now move to the three tables; the others stay, with their present
+    reason.  The tables take the recovered rows in under a name made from what the quarantine
+    held, so a run that stopped half-way can be repeated without doubling a row.  Run it while
+    nothing writes to the quarantine.  Returns the rows recovered, with their ``record``.
+    """
+    held = hashlib.sha256("\n".join(store.commits(QUARANTINE_TABLE)).encode()).hexdigest()[:16]
+    commit_id = f"recovered-{held}"
+    quarantined = store.read(QUARANTINE_TABLE)
+    staging = store.stage(landing_rows(quarantined.drop("reason"), epoch_ms_of("broker_time")))
+    remaining = store.staged(staging, QUARANTINE_TABLE)
+    store.publish(staging, commit_id, tables=TABLE_NAMES)
+    store.replace(QUARANTINE_TABLE, quarantined.limit(0) if remaining is None else remaining)
+    record = "record struct<msg_partition: int, msg_offset: bigint>"
+    parts = [FL.to_union_layout(store.read(f.table, commit_id, record), f.table) for f in FEEDS]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("record.*", *dict(UNION_COLUMNS))
