@@ -17,10 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedweave.llm.storage import stored
-from feedweave.llm.words import mix, slices, text_words, utf8
+from feedweave.llm.words import by_slices, mix, slices, text_words, utf8
 
 BITS = 18
 GRAM = 5
@@ -69,21 +68,20 @@ def _slice_features(texts: pa.Array, kept: np.ndarray | None) -> tuple[np.ndarra
     return row, keys & ((2 << BITS) - 1), 10 * np.sqrt(counts / np.maximum(np.diff(word_at), 1)[row])
 
 
-@F.arrow_udf(
-    T.StructType([
-        T.StructField("feature", T.ArrayType(T.IntegerType())), T.StructField("value", T.ArrayType(T.FloatType()))
-    ])
-)
-def _features(texts: pa.Array) -> pa.Array:
-    row, feature, value = text_features(texts)
-    at = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32())
-    return pa.StructArray.from_arrays(
-        [
-            pa.ListArray.from_arrays(at, pa.array(feature, pa.int32())),
-            pa.ListArray.from_arrays(at, pa.array(value, pa.float32())),
-        ],
-        ["feature", "value"],
-    )
+def _features(text: Column | str) -> Column:
+    @by_slices("struct<feature: array<int>, value: array<float>>")
+    def features(texts: pa.Array) -> pa.Array:
+        row, feature, value = text_features(texts)
+        at = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)), pa.int32())
+        return pa.StructArray.from_arrays(
+            [
+                pa.ListArray.from_arrays(at, pa.array(feature, pa.int32())),
+                pa.ListArray.from_arrays(at, pa.array(value, pa.float32())),
+            ],
+            ["feature", "value"],
+        )
+
+    return features(text)
 
 
 @dataclass(frozen=True)
@@ -103,7 +101,7 @@ class SeverityModel:
     def severity(self, text: Column) -> Column:
         """Struct of ``severity`` (expected grade) and ``toxic`` (grade 0 is the less likely)."""
 
-        @F.arrow_udf("struct<severity: double, toxic: boolean>")
+        @by_slices("struct<severity: double, toxic: boolean>")
         def score(texts: pa.Array) -> pa.Array:
             kept = np.zeros(2 << BITS, bool)
             kept[self.features] = True

@@ -7,11 +7,13 @@ per word.  Null texts count as empty.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -56,6 +58,21 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         start = stop
 
 
+def by_slices(kind: str) -> Callable[[Callable[[pa.Array], pa.Array]], Callable[[Column | str], Column]]:
+    """Make a column function of one on texts, given a few at a time, so that it never holds a whole batch's results."""
+
+    def decorate(function: Callable[[pa.Array], pa.Array]) -> Callable[[Column | str], Column]:
+        @F.arrow_udf(kind)
+        def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for _, some in slices(texts):
+                    yield function(some)
+
+        return apply
+
+    return decorate
+
+
 def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the n + 1 offsets where each text's words begin."""
     data, offsets = utf8(texts)
