@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from feedweave.llm.components import connected_components
 from feedweave.llm.storage import stored, tasks
-from feedweave.llm.words import mix, shingles, slices, text_words
+from feedweave.llm.words import by_slices, mix, shingles, slices, text_words
 
 #: Shingles of a region that one task joins, about 8 bytes each.
 REGION_SHINGLES = 4_000_000
@@ -47,7 +47,7 @@ def _summary(text: Column, size: int) -> Column:
     The quarter is the same part of all possible shingles for every text.
     """
 
-    @F.arrow_udf("struct<n: long, set_a: long, set_b: long, some: array<long>>")
+    @by_slices("struct<n: long, set_a: long, set_b: long, some: array<long>>")
     def summary(texts: pa.Array) -> pa.Array:
         sets = _sets(texts, size)
         some = [s[: np.searchsorted(s, np.uint64(1 << 62))] for s in sets]
@@ -67,7 +67,7 @@ def _summary(text: Column, size: int) -> Column:
 
 
 def _members(text: Column, size: int) -> Column:
-    @F.arrow_udf("array<long>")
+    @by_slices("array<long>")
     def members(texts: pa.Array) -> pa.Array:
         sets = _sets(texts, size)
         offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
@@ -157,7 +157,7 @@ def _split(points: DataFrame, reach: float) -> DataFrame:
     return (
         near.withColumn("home", home)
         .where(F.col("distance") <= F.col("home") + 2 * reach + 1e-9)
-        .select(F.xxhash64("region", "rank").alias("region"), "point", "members")
+        .select(F.xxhash64("region", "rank").alias("region"), "point", "members", F.size("members").alias("n"))
     )
 
 
@@ -180,13 +180,17 @@ def _blocks(points: DataFrame) -> DataFrame:
 
 
 def _large(points: DataFrame) -> DataFrame:
-    sizes = points.groupBy("region").agg(F.sum(F.size("members").cast("long")).alias("total"))
+    sizes = points.groupBy("region").agg(F.sum(F.col("n").cast("long")).alias("total"))
     return sizes.where(F.col("total") > REGION_SHINGLES)
 
 
-def _links(points: DataFrame, percent: int) -> DataFrame:
-    """All components' links; each region that is too large is split until it fits one task."""
-    large = _large(points).select("region", "total").persist()
+def _links(placed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """All components' links; each region that is too large is split until it fits one task.
+
+    ``placed`` has the region of each point and its number ``n`` of ``members``.
+    """
+    points = placed.join(members, "point")
+    large = _large(placed).select("region", "total").persist()
     total = large.agg(F.sum("total")).first()[0]
     if not total:
         return _join_regions(points, percent)
@@ -255,9 +259,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     hub = F.min("point").over(Window.partitionBy("member"))
     regions = connected_components(keys.select(F.col("point").alias("a"), hub.alias("b")))
     placed = stored(
-        candidates.join(regions.select(F.col("node").alias("point"), F.col("component").alias("region")), "point"), "regions"
+        candidates.select("point", F.size("members").alias("n")).join(
+            regions.select(F.col("node").alias("point"), F.col("component").alias("region")), "point"
+        ),
+        "regions",
     )
-    groups = connected_components(_links(placed, percent))
+    groups = connected_components(_links(placed, candidates, percent))
     joined = (
         first.select("doc_id", "set_a", "set_b")
         .join(groups.select(F.col("node").alias("doc_id"), "component"), "doc_id")
