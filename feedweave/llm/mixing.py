@@ -68,7 +68,8 @@ def _pair(state: Column, other: Column) -> Column:
     one = state["open"]
     up = F.least(one["size"] - one["mass"], other["mass"])
     down = F.least(one["mass"], other["size"] - other["mass"])
-    moved = F.when(other["chance"] * (up + down) < down, up).otherwise(-down)
+    chance = _chance(F.lit("pair"), one["chance"], other["chance"])
+    moved = F.when(chance * (up + down) < down, up).otherwise(-down)
     first = one.withField("mass", one["mass"] + moved)
     second = other.withField("mass", other["mass"] - moved)
 
@@ -133,15 +134,16 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
 
     One row per row of ``docs``: doc_id, source, size, source_size, target, copies.  No document
     is taken more than ``most`` times, rounded up.  Repeated rows (same id, source and size) are
-    taken alike.  Texts that are null or have no words count 0 words; they are drawn one by one.
+    rounded each on its own.  Texts that are null or have no words count 0 words; they are drawn one by one.
     """
     sized = stored(
         docs.select("doc_id", "source", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"))
         .groupBy("doc_id", "source", "size")
-        .agg(F.count("*").alias("rows")),
+        .agg(F.count("*").alias("rows"))
+        .select("doc_id", "source", "size", F.explode(F.sequence(F.lit(1), "rows")).alias("row")),
         "mix-sizes",
     )
-    sizes = sized.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"))
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most)
     classed = sized.withColumn("length_class", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int"))
     counts = classed.groupBy("source", "length_class").agg(F.count("*").alias("n"))
@@ -154,18 +156,18 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
             classed["source"].eqNullSafe(counts["source"]) & (classed["length_class"] == counts["length_class"]),
         )
         .select(
-            classed["*"], "source_size", "target", ratio.alias("ratio"), _chance(F.lit("mix"), "doc_id", "size").alias("chance"),
+            classed["*"], "source_size", "target", ratio.alias("ratio"), _chance(F.lit("mix"), "doc_id", "size", "row").alias("chance"),
             F.greatest(F.lit(1), F.ceil(F.col("n") / FAN_IN)).alias("groups"),
         )
         .withColumn("whole", F.floor("ratio"))
         .withColumn("part", F.col("ratio") - F.col("whole"))
     )
-    doc = F.struct("doc_id", "source", "size", "rows", "source_size", "target", "whole").alias("doc")
+    doc = F.struct("doc_id", "source", "size", "row", "source_size", "target", "whole").alias("doc")
     wordless = expected.where("size = 0").select(
         doc, F.when(F.col("chance") < F.col("part"), 1).otherwise(0).alias("extra")
     )
-    words = (F.col("size") * F.col("rows")).cast("double")
-    group = F.pmod(F.xxhash64(F.lit("group"), "doc_id"), F.col("groups"))
+    words = F.col("size").cast("double")
+    group = F.pmod(F.xxhash64(F.lit("group"), "doc_id", "row"), F.col("groups"))
     current = expected.where("size > 0").select(
         "source", "length_class", group.alias("group"), "chance", words.alias("size"), (words * F.col("part")).alias("mass"), doc
     )
@@ -181,8 +183,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.
         taken = taken.unionByName(part.select("doc", F.when(F.col("mass") * 2 > F.col("size"), 1).otherwise(0).alias("extra")))
     return taken.select(
         "doc.doc_id", "doc.source", "doc.size", "doc.source_size", "doc.target",
-        (F.col("doc.whole") + F.col("extra")).alias("copies"), F.explode(F.sequence(F.lit(1), "doc.rows")),
-    ).drop("col")
+        (F.col("doc.whole") + F.col("extra")).alias("copies"),
+    )
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
@@ -194,17 +196,20 @@ def words_taken(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them."""
-    copies = mix(docs).where("copies > 0").select("doc_id", "source", "size", "copies").distinct()
+    """The rows of ``docs`` as often as the mix takes them.
+
+    Of rows with the same id, source and size, as many are taken once more as the mix says.
+    """
+    key = F.xxhash64("doc_id", "source", "size").alias("key")
+    least = F.min("copies")
+    copies = mix(docs).groupBy(key).agg(least.alias("least"), (F.sum("copies") - F.count("*") * least).alias("more"))
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    keyed = docs.withColumn("_size", size)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", size.alias("size")).select("row", key)
+    number = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return (
-        keyed.join(
-            copies,
-            keyed["doc_id"].eqNullSafe(copies["doc_id"])
-            & keyed["source"].eqNullSafe(copies["source"])
-            & (keyed["_size"] == copies["size"]),
-        )
-        .select(*[keyed[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), copies["copies"])).alias("_copy"))
-        .drop("_copy")
+        rows.join(copies.where("least + more > 0"), "key")
+        .withColumn("copies", F.col("least") + F.when(number <= F.col("more"), 1).otherwise(0))
+        .where("copies > 0")
+        .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+        .select("row.*")
     )
