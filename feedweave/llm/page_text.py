@@ -75,6 +75,12 @@ class _Lines(HTMLParser):
         self._open: list[_Open] = [_Open()]
         self._block: list[str] = []
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if x]>`` are comments in HTML, whatever they say."""
+        if self.rawdata.startswith("<![CDATA[", i):
+            return super().parse_marked_section(i, report)
+        return self.parse_bogus_comment(i, report)
+
     def _end_block(self) -> None:
         text = " ".join("".join(self._block).split())
         if text:
