@@ -222,9 +222,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         ),
         "sets",
     )
-    points = described.where("n > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"))
     repeated = described.select("doc_id", "set_a", "set_b")
-    first = described.join(points, ["set_a", "set_b", "doc_id"], "left_semi")
+    points = described.where("n > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"), F.count("*").alias("uses"))
+    # Written first, so that Spark knows when it is small enough to spare the sets a shuffle.
+    copies = stored(
+        repeated.join(points.where("uses > 1"), ["set_a", "set_b"]).where("doc_id != first").select(repeated.columns), "copies"
+    )
+    first = described.where("n > 0").join(copies, repeated.columns, "left_anti")
     spare = F.floor(F.col("n") * (100 - percent) / 100)
     shared = (
         first.select("doc_id", F.explode("some").alias("member"))
@@ -233,12 +237,13 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
         .groupBy("doc_id")
         .agg(F.count("*").alias("shared"))
     )
-    possible = (
+    possible = stored(  # as above, to spare the texts a shuffle
         first.select("doc_id", "n", "n_some")
         .join(shared, "doc_id", "left")
         .where(F.col("n_some") - F.coalesce("shared", F.lit(0)) <= spare)
         .select("doc_id")
-        .distinct()
+        .distinct(),
+        "possible-partners",
     )
     candidates = stored(
         docs.join(possible, "doc_id", "left_semi")
