@@ -5,18 +5,17 @@ value that stands where a credential would is rated by the least number of guess
 it: the cheapest way to split it into common words, dates, repeats, keyboard walks and
 characters tried one by one.  Placeholders such as ``password123`` are cheap; keys are not.
 
-Which words are common is counted over all documents, so ``password: required`` is no secret
+What a word costs depends on how many documents use it, so ``password: required`` is no secret
 where people write "required".  Values of credentials are left out of the count, and so are words
 of a single document: a password does not become a common word by being copied with its text.
 """
 
 from __future__ import annotations
 
-import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -39,8 +38,6 @@ _CONTEXT = re.compile(
 )
 #: Guesses, as a power of two, from which a value counts as a secret: about 10 billion.
 HARD_TO_GUESS = 33.0
-#: How many of the documents' most frequent words count as common, at most.
-WORDS_KEPT = 100_000
 #: Letters in the longest word that is counted; longer runs are texts without spaces.
 _LONGEST = 40
 #: Frequent passwords and words in them, the most frequent first, then what forms and programs put in their place.
@@ -53,9 +50,17 @@ COMMON_WORDS = (
 ).split()
 _WORD = re.compile(r"[^\W_]+")
 _KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
-_DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)[01]\d\1[0-3]\d)?|[0-3]?\d([-/.])[01]?\d\2(?:19|20)?\d\d")
-_REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
+#: Dates and the base-2 logarithm of how many there are in 120 years.
+_DATES = (
+    (re.compile(r"(?:19|20)\d\d"), math.log2(120)),
+    (re.compile(r"(?:19|20)\d\d([-/.]?)[01]\d\1[0-3]\d"), math.log2(120 * 365)),
+    (re.compile(r"[0-3]?\d([-/.])[01]?\d\1\d\d"), math.log2(120 * 365)),
+    (re.compile(r"[0-3]?\d([-/.])[01]?\d\1(?:19|20)\d\d"), math.log2(120 * 365)),
+)
 _SHAPES = str.maketrans("@4301!5$7", "aaeoiisst")
+_KEYS = {key: (row, place) for row, keys in enumerate(_KEY_ROWS) for place, key in enumerate(keys)}
+#: Base-2 logarithm of each common word's rank, from 2 on.
+_COMMON = {word: math.log2(rank) for rank, word in reversed(list(enumerate(COMMON_WORDS, 2)))}
 
 
 def _bits(char: str) -> float:
@@ -67,89 +72,107 @@ def _bits(char: str) -> float:
     return math.log2(33) if char.isascii() else 8.0
 
 
-def _walks(value: str) -> list[tuple[int, int]]:
-    """Runs of four or more characters that lie side by side on one row of keys."""
-    places = {c: (r, i) for r, row in enumerate(_KEY_ROWS) for i, c in enumerate(row)}
-    out, start, direction = [], 0, 0
-    for i in range(1, len(value) + 1):
-        a, b = places.get(value[i - 1]), places.get(value[i]) if i < len(value) else None
-        step = b[1] - a[1] if a and b and a[0] == b[0] and abs(b[1] - a[1]) == 1 else 0
-        if not step or (direction and step != direction):
-            if i - start >= 4:
-                out.append((start, i))
-            start = i - 1 if step else i
-        direction = step
-    return out
-
-
-def word_ranks(words: Iterable[str] = ()) -> dict[str, int]:
-    """Rank of each word, given the most frequent first, and of ``COMMON_WORDS``, from 2 on.
-
-    Beginnings of words that are no words have rank 0, so a search knows when to stop.
-    """
-    ranks: dict[str, int] = {}
-    for listed in (COMMON_WORDS, words):
-        for rank, word in enumerate(listed, 2):
-            ranks[word] = min(ranks.get(word) or rank, rank)
-            for end in range(1, len(word)):
-                ranks.setdefault(word[:end], 0)
-    return ranks
-
-
-_RANKS = word_ranks()
-
+def _walk_ends(value: str, start: int) -> Iterator[int]:
+    """Ends of runs of four or more characters from ``start`` that lie side by side on one row of keys."""
+    direction, end = 0, start + 1
+    while end < len(value):
+        a, b = _KEYS.get(value[end - 1]), _KEYS.get(value[end])
+        step = b[1] - a[1] if a and b and a[0] == b[0] else 0
+        if abs(step) != 1 or (direction and step != direction):
+            return
+        direction, end = step, end + 1
+        if end - start >= 4:
+            yield end
 
-def guess_bits(value: str, ranks: dict[str, int] = _RANKS) -> float:
-    """Base-2 logarithm of the least number of guesses that finds ``value``.
 
-    ``best[i]`` is the least cost of the first ``i`` characters; each known segment that ends
-    at ``i``, or one more character by brute force, extends an earlier best.
+def _segments(value: str, lower: str, plain: str, start: int, words: Callable[[str], float | None]) -> Iterator[tuple[int, float]]:
+    """Words, dates and keyboard walks that begin at ``start``: their ends and costs."""
+    for text, extra in {plain: 2.0, lower: 0.0}.items():
+        for end in range(start + 2, min(start + _LONGEST, len(value)) + 1):
+            bits = words(text[start:end])
+            if bits is not None:
+                yield end, bits + extra + (0.0 if value[start:end] == lower[start:end] else 2.0)
+    for pattern, bits in _DATES:
+        if m := pattern.match(value, start):
+            yield m.end(), bits
+    for end in _walk_ends(lower, start):
+        yield end, math.log2(47 * 2 * (end - start))
+
+
+def guess_bits(value: str, words: Callable[[str], float | None] = _COMMON.get, limit: float = math.inf) -> float:
+    """Base-2 logarithm of the least number of guesses that finds ``value``; exact below ``limit``.
+
+    ``best[i]`` is the least cost of the first ``i`` characters.  From there on, one more character
+    is tried, or a known segment follows.  A repeat costs its unit and the choice of how often it
+    stands there, up to as often as fits the value.  ``words`` gives the cost of a word, or None.
+    Long values end the search early, once no beginning costs less than ``limit``.
     """
-    lower = value.lower()
+    n = len(value)
+    lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in value)
     plain = lower.translate(_SHAPES)
-    segments: dict[int, list[tuple[int, float]]] = {}
-
-    def add(start: int, end: int, bits: float) -> None:
-        segments.setdefault(end, []).append((start, bits))
-
-    for text, extra in {plain: 2.0, lower: 0.0}.items():
-        for start in range(len(text)):
-            for end in range(start + 1, len(text) + 1):
-                rank = ranks.get(text[start:end])
-                if rank is None:
-                    break
-                if rank:
-                    mixed = 0.0 if value[start:end].islower() else 2.0
-                    add(start, end, math.log2(rank) + extra + mixed)
-    for m in _DATE.finditer(value):
-        add(m.start(), m.end(), math.log2(120) if m.end() - m.start() == 4 else math.log2(120 * 365))
-    for m in _REPEAT.finditer(value):
-        unit, times = m[1], (m.end() - m.start()) // len(m[1])
-        add(m.start(), m.end(), sum(map(_bits, unit)) + math.log2(times))
-    for start, end in _walks(lower):
-        add(start, end, math.log2(47 * 2 * (end - start)))
-    best = [0.0]
-    for end, char in enumerate(value, 1):
-        options = [best[end - 1] + _bits(char)]
-        options += [best[start] + bits + 1 for start, bits in segments.get(end, ())]
-        best.append(min(options))
-    return best[-1]
-
-
-def find_secrets(text: str | None, ranks: dict[str, int] = _RANKS) -> list[tuple[int, int, str]]:
+    tried = [0.0]
+    for char in value:
+        tried.append(tried[-1] + _bits(char))
+    longest = int(min(n // 2, limit / _bits("0")))
+    #: For each length of a unit: characters in a row that equal those one unit before, and the
+    #: least cost of what stands before a repeat that ends at each of the last places.
+    equal = [0] * (longest + 1)
+    before = [[math.inf] * size for size in range(longest + 1)]
+    best = [0.0] + [math.inf] * n
+    reached = 0
+    for at in range(n + 1):
+        for size in range(1, min(longest, at - 1) + 1):
+            equal[size] = equal[size] + 1 if value[at - 1] == value[at - 1 - size] else 0
+            if equal[size] >= size:
+                least = before[size][at % size] = min(before[size][at % size], best[at - 2 * size])
+                best[at] = min(best[at], least + tried[at] - tried[at - size] + math.log2(n // size) + 1)
+            else:
+                before[size][at % size] = math.inf
+        if best[at] < limit:
+            reached = max(reached, at)
+        elif at > reached + 2 * longest:
+            return math.inf
+        if at < n and best[at] < limit:
+            best[at + 1] = min(best[at + 1], best[at] + tried[at + 1] - tried[at])
+            for end, bits in _segments(value, lower, plain, at, words):
+                best[end] = min(best[end], best[at] + bits + 1)
+                if best[end] < limit:
+                    reached = max(reached, end)
+    return best[n]
+
+
+def possible_words(value: str) -> set[str]:
+    """Parts of a value that could make it easy to guess if documents used them as words."""
+    found = set()
+
+    def cost(part: str) -> float | None:
+        if part.isalpha():
+            found.add(part)
+            return 1.0
+        return _COMMON.get(part)
+
+    guess_bits(value, cost, HARD_TO_GUESS)
+    return found
+
+
+def _pattern_spans(text: str) -> list[tuple[int, int, int]]:
+    """Start, place in ``KINDS`` and end of all that the fixed patterns find."""
+    found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+    found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
+    found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
+    return sorted(found)
+
+
+def _values(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and text of all values that stand where a credential would."""
+    return [(*m.span(m.lastindex), m[m.lastindex]) for m in _CONTEXT.finditer(text)]
+
+
+def find_secrets(text: str | None, words: Callable[[str], float | None] = _COMMON.get) -> list[tuple[int, int, str]]:
     """All spans as (start, end, kind), ends exclusive, in code points; a null text has none."""
-    text = text or ""
-    found = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
-    found += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text)]
-    found += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
-    for m in _CONTEXT.finditer(text):
-        if guess_bits(m[m.lastindex], ranks) >= HARD_TO_GUESS:
-            found.append((*m.span(m.lastindex), "guess"))
-    return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
-
-
-def _listed(spans: list[tuple[int, int, str]]) -> str:
-    return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+    found = _pattern_spans(text or "")
+    found += [(a, 3, b) for a, b, value in _values(text or "") if guess_bits(value, words, HARD_TO_GUESS) >= HARD_TO_GUESS]
+    return [(start, end, KINDS[kind]) for start, kind, end in sorted(found)]
 
 
 def _words(text: str) -> set[str]:
@@ -157,10 +180,10 @@ def _words(text: str) -> set[str]:
     return {w for w in _WORD.findall(_CONTEXT.sub(" ", text).lower()) if 2 <= len(w) <= _LONGEST and w.isalpha()}
 
 
-def common_words(docs: DataFrame) -> list[str]:
-    """Words by the number of documents that use them, the most frequent first, ``WORDS_KEPT`` at most.
+def word_costs(docs: DataFrame) -> DataFrame:
+    """Every ``word`` that two or more documents use, and its cost ``bits``.
 
-    Words as frequent as the first one beyond that number are left out as well.
+    A word's rank is taken as the most frequent word's count divided by its own, as Zipf's law has it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,40 +199,70 @@ def common_words(docs: DataFrame) -> list[str]:
 
     counts = docs.where(F.col("text").isNotNull()).select("text").mapInArrow(count, "word string, n long")
     counts = stored(counts.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1"), "words")
-    kept, least = 0, None
-    for n, words in sorted(counts.groupBy("n").count().collect(), reverse=True):
-        kept += words
-        if kept > WORDS_KEPT:
-            break
-        least = n
-    rows = counts.where(F.col("n") >= least).collect() if least else []
-    return [r.word for r in sorted(rows, key=lambda r: (-r.n, r.word))]
-
-
-def secrets_of(text: Column, ranks: dict[str, int] = _RANKS) -> Column:
-    """Struct of counts per pattern, a digest of the patterns' spans, and all ``spans`` as text."""
-
-    @F.arrow_udf("struct<n_assign: long, n_access: long, n_hex: long, base_sha256: string, spans: string, n_guess: long>")
-    def scan(texts: pa.Array) -> pa.Array:
-        rows = []
-        for value in texts:
-            spans = find_secrets(value.as_py(), ranks)
-            kinds = [s[2] for s in spans]
-            base = _listed([s for s in spans if s[2] != "guess"])
-            rows.append({
-                **{f"n_{k}": kinds.count(k) for k in KINDS},
-                "base_sha256": hashlib.sha256(base.encode()).hexdigest(),
-                "spans": _listed(spans),
-            })
-        fields = [(f"n_{k}", pa.int64()) for k in KINDS[:3]] + [
-            ("base_sha256", pa.string()), ("spans", pa.string()), ("n_guess", pa.int64())
-        ]
-        return pa.array(rows, pa.struct(fields))
-
-    return scan(text)
+    most = counts.agg(F.max("n")).first()[0]
+    return counts.select("word", F.log2(1 + F.lit(most) / F.col("n")).alias("bits"))
+
+
+_FOUND = "spans array<struct<start: long, kind: int, end: long>>, values array<struct<start: long, end: long, value: string>>"
+
+
+def _scan(texts: pa.Array) -> pa.Array:
+    span = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())])
+    value = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("value", pa.string())])
+    rows = []
+    for text in texts:
+        text = text.as_py() or ""
+        rows.append({
+            "spans": [dict(zip(("start", "kind", "end"), s)) for s in _pattern_spans(text)],
+            "values": [dict(zip(("start", "end", "value"), v)) for v in _values(text)],
+        })
+    return pa.array(rows, pa.struct([("spans", pa.list_(span)), ("values", pa.list_(value))]))
+
+
+def _parts(values: pa.Array) -> pa.Array:
+    return pa.array([list(possible_words(v.as_py())) for v in values], pa.list_(pa.string()))
+
+
+def _hard(values: pa.Array, known: pa.Array) -> pa.Array:
+    out = []
+    for value, words in zip(values, known):
+        bits = {w["word"]: w["bits"] for w in words.as_py() or ()}
+        bits |= {word: min(cost, bits.get(word, cost)) for word, cost in _COMMON.items()}
+        out.append(guess_bits(value.as_py(), bits.get, HARD_TO_GUESS) >= HARD_TO_GUESS)
+    return pa.array(out, pa.bool_())
+
+
+def _hard_values(values: DataFrame, words: DataFrame) -> DataFrame:
+    """Those of the different ``value`` rows that are hard to guess, given what words cost."""
+    parts = values.select("value", F.explode(F.arrow_udf(_parts, "array<string>")("value")).alias("word"))
+    known = parts.join(words, "word").groupBy("value").agg(F.collect_list(F.struct("word", "bits")).alias("known"))
+    return values.join(known, "value", "left").where(F.arrow_udf(_hard, "boolean")("value", "known")).select("value")
+
+
+def _listed(spans: Column) -> Column:
+    kinds = F.array(*map(F.lit, KINDS))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
-    """Every document's secrets, with words priced by their use in all documents; see ``secrets_of``."""
-    ranks = word_ranks(common_words(docs))
-    return docs.select("doc_id", secrets_of(F.col("text"), ranks).alias("r")).select("doc_id", "r.*")
+    """Every document's counts per kind, digest of the fixed patterns' spans, and all ``spans`` as text.
+
+    Rows without text have no spans.  Repeated rows are each returned.  Only values that stand where
+    a credential would, and their parts, are looked up among the words of all documents.
+    """
+    found = docs.select("doc_id", F.arrow_udf(_scan, _FOUND)("text").alias("found")).select("doc_id", "found.*")
+    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "secrets")
+    values = found.select("row", F.inline("values"))
+    hard = _hard_values(values.select("value").distinct(), word_costs(docs))
+    guesses = values.join(hard, "value").groupBy("row").agg(
+        F.collect_list(F.struct("start", F.lit(KINDS.index("guess")).alias("kind"), "end")).alias("guesses")
+    )
+    both = F.when(F.col("guesses").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "guesses")))
+    counts = [_count(F.col("both"), kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.join(guesses, "row", "left").withColumn("both", both).select(
+        "doc_id", *counts[:3], F.sha2(_listed(F.col("spans")), 256).alias("base_sha256"), _listed(F.col("both")).alias("spans"), counts[3]
+    )
