@@ -202,5 +202,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, least: float = LEAST_COV
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item is found."""
-    return docs.join(leaked_items(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` in which no benchmark item is found.
+
+    Rows without an id are searched too, each known by its text.  Rows that share an id go together.
+    """
+    key = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text "), F.sha2("text", 256)))
+    leaked = leaked_items(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(leaked, key == leaked["leaked"], "left_anti")
