@@ -63,14 +63,15 @@ def json_number(variant: Column, path: str, spark_type: str) -> Column:
     """Coerce the value at ``path`` to ``INT`` or ``BIGINT``; unusable values give 0.
 
     Integers and booleans convert directly; decimals, doubles and numeric strings
-    go through DOUBLE and are truncated toward zero; a value outside the target
-    range gives 0 rather than wrapping.
+    go through a wide DECIMAL, which keeps every digit of long block heights, and
+    are truncated toward zero; a value outside the target range gives 0 rather
+    than wrapping.
     """
     p = variant_path(path)
     zero = F.lit(0).cast(spark_type)
     direct = F.try_variant_get(variant, p, spark_type)
-    via_double = F.try_variant_get(variant, p, "double").try_cast(spark_type)
-    return F.when(_is_number(variant, p), F.coalesce(direct, via_double, zero)).otherwise(zero)
+    via_decimal = F.try_variant_get(variant, p, "decimal(38,18)").try_cast(spark_type)
+    return F.when(_is_number(variant, p), F.coalesce(direct, via_decimal, zero)).otherwise(zero)
 
 
 def json_int(variant: Column, path: str) -> Column:

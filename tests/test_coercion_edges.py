@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from feedweave.functions.json_coerce import json_double, json_int
+from feedweave.functions.json_coerce import json_double, json_int, json_long
 from feedweave.operators.decode import classify
 from feedweave.streaming.rollups import poller_sessions
 
@@ -18,6 +18,15 @@ def test_only_decimal_text_counts_as_a_number(spark):
     assert [r.d for r in got][:4] == [0.0, 0.0, 12.9, 100.0]
 
 
+def test_long_heights_keep_every_digit(spark):
+    # Made-up payloads.
+    texts = ['{"v":"9007199254740993.5"}', '{"v":9007199254740993.5}', '{"v":"-1.9"}', '{"v":1e30}', '{"v":"1e3"}', '{"v":9223372036854775808}']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").withColumn("v", F.parse_json("t"))
+    got = rows.select("i", json_long(F.col("v"), "v").alias("n"), json_int(F.col("v"), "v").alias("k")).orderBy("i").collect()
+    assert [r.n for r in got] == [9007199254740993, 9007199254740993, -1, 0, 1000, 0]
+    assert [r.k for r in got] == [0, 0, -1, 0, 1000, 0]
+
+
 def test_a_time_in_microseconds_is_bad_and_stops_nothing(spark):
     value = '{"source":"price","timestamp":%d,"data":"{}"}'
     rows = spark.createDataFrame([(value % 1704067200000,), (value % 1704067200000000,)], "msg_value string")
