@@ -24,10 +24,13 @@ def read_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_price_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly price count, min, max and mean maintained while the topic streams in."""
+    """Hourly price count, min, max and mean maintained while the topic streams in.
+
+    SQL in the same session reads the running result as ``hourly_price_stats``.
+    """
     work = new_work_dir(spark, "hourly-price-stats")
     rollup = R.hourly_price_stats(stream_records(spark, _topic(folder)))
-    return R.drain(spark, rollup, f"{work}/table", f"{work}/checkpoint")
+    return R.drain(spark, rollup, f"{work}/table", f"{work}/checkpoint", view_name="hourly_price_stats")
 
 
 def stream_hourly_feed_counts(spark: SparkSession, folder: str) -> DataFrame:

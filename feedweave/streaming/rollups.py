@@ -86,10 +86,15 @@ def run_rollup_to_table(
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
-def drain(spark: SparkSession, rollup: DataFrame, table_root: str, checkpoint: str, schema: str | None = None) -> DataFrame:
-    """Run a rollup over everything available, stop, and return its final table."""
+def drain(
+    spark: SparkSession, rollup: DataFrame, table_root: str, checkpoint: str, schema: str | None = None, view_name: str | None = None
+) -> DataFrame:
+    """Run a rollup over everything available, stop, and return its final table.
+
+    SQL reads the running result as ``view_name``, if given.
+    """
     published: list[int] = []
-    q = run_rollup_to_table(rollup, table_root, checkpoint, trigger={"availableNow": True}, on_publish=published.append)
+    q = run_rollup_to_table(rollup, table_root, checkpoint, view_name, {"availableNow": True}, published.append)
     try:
         q.awaitTermination()
     finally:

@@ -163,6 +163,7 @@ def test_republish_round_trip(spark, sf0001):
 
 def test_stream_rollups_match_batch(spark, sf0001):
     stats = streams.stream_hourly_price_stats(spark, sf0001)
+    assert sorted(spark.sql("SELECT * FROM hourly_price_stats").collect()) == sorted(stats.collect())
     assert stats.drop("avg_usd_price").exceptAll(topic.hourly_price_range(spark, sf0001)).count() == 0
     counts = streams.stream_hourly_feed_counts(spark, sf0001)
     assert counts.agg(F.sum("records")).first()[0] == topic.records(spark, sf0001).count()
