@@ -30,6 +30,8 @@ _IDENTITY_DIR = "feedweave-stream-identity"
 DEFAULT_FILES_PER_BATCH = 256  # bounds each micro-batch of a file topic, also when draining with availableNow
 #: Neighbouring offsets of a topic partition whose rows go to the same file of a table.
 OFFSETS_PER_FILE = 100_000
+#: Records of a backfill that one task frees of copies and writes, however many there are in all.
+RECORDS_PER_TASK = 200_000
 
 
 class UndecodableRecord(RuntimeError):
@@ -51,12 +53,20 @@ def stream_identity(spark: SparkSession, checkpoint: str) -> str:
     return spark.read.text(path).collect()[0][0].strip()
 
 
-def landing_rows(records: DataFrame, time_if_missing: Column | None = None) -> DataFrame:
+def landing_tasks(records: DataFrame) -> int:
+    """How many tasks land ``records``, so that the memory of each does not grow with their number."""
+    return max(1, -(-records.count() // RECORDS_PER_TASK))
+
+
+def landing_rows(records: DataFrame, time_if_missing: Column | None = None, tasks: int | None = None) -> DataFrame:
     """Rows for the tables and the quarantine, told apart by ``table_name``, in one pass over ``records``.
 
     Copies of a record give one row.  They are removed after decoding, so only the texts of
     bad records pass through the shuffle.  ``record`` says which partition and offset a row is
     from; it is stored with the rows, but not a column of the tables.
+
+    ``tasks`` share the records evenly.  Without it, as in a micro-batch, which is not counted
+    first, neighbouring offsets of a table stay together, for few files.
     """
     is_bad = F.col("outcome") == D.BAD
     table, *columns = FL.shared_columns()
@@ -69,8 +79,8 @@ def landing_rows(records: DataFrame, time_if_missing: Column | None = None) -> D
         F.floor(F.col("msg_offset") / OFFSETS_PER_FILE).alias("offsets"),
         F.struct("msg_partition", "msg_offset").alias("record"),
     )
-    # Few files for a small batch, many tasks for a large one.
-    return rows.repartition("table_name", "offsets").distinct().drop("offsets")
+    dealt = rows.repartition(tasks, "record") if tasks else rows.repartition("table_name", "offsets")
+    return dealt.distinct().drop("offsets")
 
 
 def write_ingest_batch(
@@ -79,14 +89,16 @@ def write_ingest_batch(
     commit_id: str,
     quarantine: bool = True,
     on_table_written: Callable[[str, str], None] | None = None,
+    tasks: int | None = None,
 ) -> None:
     """Decode ``records`` once and land every feed's rows plus the quarantine as commit ``commit_id``.
 
     Strict mode (``quarantine=False``) raises :class:`UndecodableRecord` before any table
     takes in a row when the batch holds a bad record.  ``on_table_written`` is called after
-    each table with ``(table, commit_id)`` (metrics, tracing).
+    each table with ``(table, commit_id)`` (metrics, tracing).  ``tasks`` is for large batches,
+    see :func:`landing_tasks`.
     """
-    staging = store.stage(landing_rows(records))
+    staging = store.stage(landing_rows(records, tasks=tasks))
     bad = None if quarantine else store.staged(staging, QUARANTINE_TABLE)
     if bad is not None:
         r = bad.orderBy("msg_partition", "msg_offset").first()
@@ -158,7 +170,7 @@ def batch_ingest(store: TableStore, records: DataFrame, quarantine: bool = True,
     """
     store.provision()
     commit_id = f"backfill-{run_id or uuid.uuid4().hex}"
-    write_ingest_batch(store, records, commit_id, quarantine)
+    write_ingest_batch(store, records, commit_id, quarantine, tasks=landing_tasks(records))
     return commit_id
 
 

@@ -36,6 +36,20 @@ def test_append_leaves_history_and_its_files(spark, sf0001):
         assert same(spark.newSession().table(store.qualified(feed.table)), store.read(feed.table))
 
 
+def test_backfill_gives_each_task_a_bounded_share(spark, scratch, monkeypatch):
+    monkeypatch.setattr("feedweave.streaming.ingest.RECORDS_PER_TASK", 200, raising=False)
+    price = '{"source":"price","timestamp":1704067271216,"data":"{\\"bitcoin\\":{\\"usd\\":1}}"}'  # made up
+    records = spark.range(2000).selectExpr(
+        "id as msg_offset", "0 as msg_partition", "'price' as msg_key", f"r'{price}' as msg_value",
+        "timestamp_ntz'2024-01-01 00:01:12' as broker_time", "'p' as producer_id",
+    )
+    store = TableStore(spark, scratch, None)
+    batch_ingest(store, records.unionAll(records))
+    in_files = [n for _, n in store.read("mempool_price").groupBy(F.input_file_name()).count().collect()]
+    assert sum(in_files) == 2000
+    assert max(in_files) < 200
+
+
 def test_new_column_is_null_for_history_only(spark, sf0001):
     table = ingest.add_euro_price_column(spark, sf0001)
     assert table.columns == ["source", "event_time", "event_hour", "usd_price", "eur_price"]
