@@ -197,7 +197,8 @@ def reprocess_quarantine(store: TableStore) -> DataFrame:
     held = hashlib.sha256("\n".join(store.commits(QUARANTINE_TABLE)).encode()).hexdigest()[:16]
     commit_id = f"recovered-{held}"
     quarantined = store.read(QUARANTINE_TABLE)
-    staging = store.stage(landing_rows(quarantined.drop("reason"), epoch_ms_of("broker_time")))
+    records = quarantined.drop("reason")
+    staging = store.stage(landing_rows(records, epoch_ms_of("broker_time"), landing_tasks(records)))
     remaining = store.staged(staging, QUARANTINE_TABLE)
     store.publish(staging, commit_id, tables=TABLE_NAMES)
     store.replace(QUARANTINE_TABLE, quarantined.limit(0) if remaining is None else remaining)
