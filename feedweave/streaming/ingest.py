@@ -30,8 +30,10 @@ _IDENTITY_DIR = "feedweave-stream-identity"
 DEFAULT_FILES_PER_BATCH = 256  # bounds each micro-batch of a file topic, also when draining with availableNow
 #: Neighbouring offsets of a topic partition whose rows go to the same file of a table.
 OFFSETS_PER_FILE = 100_000
-#: Records of a backfill that one task frees of copies and writes, however many there are in all.
-RECORDS_PER_TASK = 200_000
+#: Records of a backfill that one task frees of copies and writes: usually, and at most on average.
+RECORDS_PER_TASK, MOST_PER_TASK = 200_000, 1_000_000
+#: By default Spark writes shuffles of up to so many partitions without first sorting them in memory.
+UNSORTED_PARTITIONS = 200
 
 
 class UndecodableRecord(RuntimeError):
@@ -55,7 +57,8 @@ def stream_identity(spark: SparkSession, checkpoint: str) -> str:
 
 def landing_tasks(records: DataFrame) -> int:
     """How many tasks land ``records``, so that the memory of each does not grow with their number."""
-    return max(1, -(-records.count() // RECORDS_PER_TASK))
+    n = records.count()
+    return max(1, min(-(-n // RECORDS_PER_TASK), UNSORTED_PARTITIONS), -(-n // MOST_PER_TASK))
 
 
 def landing_rows(records: DataFrame, time_if_missing: Column | None = None, tasks: int | None = None) -> DataFrame:
