@@ -47,3 +47,23 @@ def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 20)] + [(30, 31), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
     assert got == {**{i: 1 for i in range(1, 21)}, 30: 30, 31: 30}
+
+
+def test_copies_and_their_near_duplicates(spark):
+    # Made-up texts: every third one stands several times, in different partitions.
+    rng, rows = random.Random(8), []
+    for i in range(60):
+        words = [f"w{i // 4}-{k}" for k in range(200)]
+        for _ in range(rng.choice([0, 1, 3, 5, 9])):
+            words[rng.randrange(200)] = f"x{rng.randrange(3000)}"
+        rows += [(i + 100 * copy, " ".join(words)) for copy in range(1 if i % 3 else 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5, "doc_id")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(docs, 4, 85).collect()}
+    assert got == all_pairs(rows, 4, 85)
+
+
+def test_a_task_lists_the_members_of_equal_sets_once(spark):
+    text = " ".join(f"w{k}" for k in range(100))
+    docs = spark.createDataFrame([(i, text) for i in range(50)], "doc_id long, text string").coalesce(1)
+    found = docs.select(jaccard_join._summary(docs["text"], 4).alias("s")).select("s.*").collect()
+    assert sum(r["some"] is not None for r in found) == 1 and {r["n_some"] for r in found} == {len(found[0]["some"])}
