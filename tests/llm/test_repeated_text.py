@@ -1,6 +1,7 @@
 """Removal of repeated passages against a dictionary of all strings, on texts made up for the test."""
 
 import hashlib
+import pickle
 
 import numpy as np
 import pytest
@@ -78,3 +79,12 @@ def test_rows_without_id_and_spans(spark):
     assert sorted((r["doc_id"] or 0, len(r["kept"]), [tuple(s) for s in r["spans"]]) for r in got) == [
         (0, 100, [(100, 600)]), (1, 0, [(0, 500)]), (1, 0, [(0, 500)])
     ]
+
+
+def test_shuffles_move_no_texts(spark):
+    letters = np.random.default_rng(11).integers(97, 123, (40, 50_000)).astype(np.uint8)
+    docs = spark.createDataFrame([(i, t.tobytes().decode()) for i, t in enumerate(letters)], "doc_id long, text string")
+    blocks = R._blocks(docs).toPandas()
+    assert blocks["size"].sum() == letters.size
+    assert len(pickle.dumps(blocks)) < letters.size / 100
+    assert b"".join(R._data(row) for row in blocks.sort_values("block").to_dict("records")) == letters.tobytes()
