@@ -1,4 +1,6 @@
-"""What compressing token ids has to count."""
+"""What encoding and compressing token ids have to do."""
+
+import os
 
 import numpy as np
 
@@ -17,3 +19,13 @@ def test_pairs_too_rare_for_a_rule_are_not_counted(monkeypatch):
     for a, b in rules.tolist():
         known.append(known[a] + known[b])
     assert sum((known[s] for s in symbols.tolist()), []) == ids.tolist()
+
+
+def test_words_with_accents_capitals_and_punctuation_need_no_whole_encoding(monkeypatch):
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = "Élan café. Größe!? ÑANDÚ) don't... naïve%%% Plain, words&&"
+    whole, encoded = encoder._encode(text), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda word: encoded.append(word) or encode(word))
+    assert encoder(text) == whole
+    assert sorted(encoded) == ["!?", "%%%", "&&", ")", ",", ".", "...", "don't"]
